@@ -72,14 +72,16 @@ def valid_ratings(lines: DataFrame) -> DataFrame:
     )
 
 
+def rating_line() -> Column:
+    """The ``user::movie::rating::ts`` line of a typed rating row."""
+    rating = F.regexp_replace(F.col("rating").cast("string"), r"\.0$", "")
+    return F.concat_ws(RATING_SEPARATOR, F.col("user_id").cast("string"),
+                       F.col("movie_id").cast("string"), rating, F.col("ts").cast("string"))
+
+
 def format_rating_lines(ratings: DataFrame) -> DataFrame:
     """Typed ratings back to ``user::movie::rating::ts`` lines (``value``)."""
-    rating = F.regexp_replace(F.col("rating").cast("string"), r"\.0$", "")
-    return ratings.select(
-        F.concat_ws(RATING_SEPARATOR, F.col("user_id").cast("string"),
-                    F.col("movie_id").cast("string"), rating,
-                    F.col("ts").cast("string")).alias("value")
-    )
+    return ratings.select(rating_line().alias("value"))
 
 
 # --------------------------------------------------------------------------- order items
