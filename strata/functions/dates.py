@@ -27,18 +27,16 @@ def parse_tweet_date(text: Column) -> Column:
 
     The weekday is not checked; the zone abbreviation maps to a fixed offset
     (``PDT`` is UTC-7 even outside summer).  Unknown zones and any other form
-    give null.
+    give null.  One regex rewrite reorders the fields, a map lookup turns the
+    zone into its offset, and a single pattern parse reads the result.
     """
-    month = F.regexp_extract(text, _TWEET_DATE, 1)
-    day = F.lpad(F.regexp_extract(text, _TWEET_DATE, 2), 2, "0")
-    clock = F.regexp_extract(text, _TWEET_DATE, 3)
+    offsets = F.create_map(*[F.lit(x) for kv in ZONE_OFFSETS.items() for x in kv])
     zone = F.upper(F.regexp_extract(text, _TWEET_DATE, 4))
-    year = F.regexp_extract(text, _TWEET_DATE, 5)
-    offset = F.lit(None).cast("string")
-    for name, value in reversed(list(ZONE_OFFSETS.items())):
-        offset = F.when(zone == name, F.lit(value)).otherwise(offset)
-    stamp = F.concat_ws(" ", year, F.initcap(month), day, clock, offset)
-    return F.when(offset.isNotNull(), F.try_to_timestamp(stamp, F.lit("yyyy MMM dd HH:mm:ss XXX")))
+    offset = F.try_element_at(offsets, zone)
+    fields = F.regexp_replace(text, _TWEET_DATE, "$5 $1 $2 $3")
+    stamp = F.concat_ws(" ", fields, offset)
+    parsed = F.try_to_timestamp(stamp, F.lit("yyyy MMM d HH:mm:ss XXX"))
+    return F.when(offset.isNotNull(), parsed)
 
 
 def utc_day(ts: Column) -> Column:

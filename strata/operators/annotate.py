@@ -223,8 +223,9 @@ def fit_word_vectors(corrected: DataFrame, min_count: int = 5, seed: int = 11):
     sentences = corrected.groupBy("path", "sentence").agg(
         F.sort_array(F.collect_list(F.struct("token", "corrected"))).alias("_t")
     ).select(F.col("_t.corrected").alias("words"))
-    model = Word2Vec(vectorSize=VECTOR_SIZE, minCount=min_count, seed=seed,
-                     inputCol="words", outputCol="_v", maxIter=1).fit(sentences)
+    parallelism = corrected.sparkSession.sparkContext.defaultParallelism
+    model = Word2Vec(vectorSize=VECTOR_SIZE, minCount=min_count, seed=seed, maxIter=1,
+                     numPartitions=parallelism, inputCol="words", outputCol="_v").fit(sentences)
     return model.getVectors()
 
 

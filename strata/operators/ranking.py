@@ -18,12 +18,15 @@ _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above
 
 
 def global_row_number(
-    df: DataFrame, order: Sequence[str], name: str = "row_number", partitions: int | None = None
+    df: DataFrame, order: Sequence[str], name: str = "row_number", partitions: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """``df`` with ``name`` = 1-based position of the row in ascending ``order``.
 
     ``order`` should be unique for a reproducible numbering; rows that tie on
-    it are numbered in an unspecified order.
+    it are numbered in an unspecified order.  With ``total``, a column of that
+    name carries the row count of ``df``, taken from the same per-partition
+    counts (no extra pass).
     """
     spark = df.sparkSession
     if partitions is None:
@@ -40,10 +43,13 @@ def global_row_number(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_before"),
+        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_total"),
     )
     numbered = tagged.join(F.broadcast(offsets), "_part")
+    extra = [F.col("_total").alias(total)] if total else []
     return numbered.select(
         *[F.col(c) for c in df.columns],
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).alias(name),
+        *extra,
     )
 

@@ -51,14 +51,12 @@ def contiguous_folds(df: DataFrame, order: Sequence[str], k: int = 5) -> DataFra
     """``df`` with ``fold`` 1..k: consecutive blocks of ``N div k`` rows in
     ``order``, the remainder joining fold ``k`` (all rows in fold ``k`` when
     there are fewer than ``k``)."""
-    n = df.count()
-    size = n // k
-    numbered = global_row_number(df, order, "_r")
-    if size == 0:
-        fold = F.lit(k)
-    else:
-        fold = F.least(F.lit(k), F.floor((F.col("_r") - 1) / F.lit(size)).cast("int") + 1)
-    return numbered.withColumn("fold", fold.cast("int")).drop("_r")
+    numbered = global_row_number(df, order, "_r", total="_n")
+    size = F.floor(F.col("_n") / F.lit(k))
+    fold = F.when(size == 0, F.lit(k)).otherwise(
+        F.least(F.lit(k), (F.floor((F.col("_r") - 1) / size) + 1).cast("int"))
+    )
+    return numbered.withColumn("fold", fold.cast("int")).drop("_r", "_n")
 
 
 def _first_positions(distinct: DataFrame, key: str, order: Sequence[str], limit: int) -> DataFrame:

@@ -136,8 +136,14 @@ def predict_held_out_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def als_fold_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-validated error over the five contiguous folds."""
+    """Cross-validated error over the five contiguous folds.
+
+    Fold sizes come from one grouped count (five rows); each fold then costs
+    one fit and one aggregate over its predictions.
+    """
     folded = cut_lineage(with_folds(spark, tables_dir))
+    sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
     rows = []
     for fold in range(1, FOLDS + 1):
         train = folded.filter(F.col("fold") != fold)
@@ -146,8 +152,8 @@ def als_fold_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
         errors = recommend.prediction_errors(recommend.predict(model, test), train)
         counts = errors.select(
             F.lit(fold).cast("int").alias("fold"),
-            F.lit(train.count()).cast("long").alias("train_rows"),
-            F.lit(test.count()).cast("long").alias("test_rows"),
+            F.lit(total - sizes.get(fold, 0)).cast("long").alias("train_rows"),
+            F.lit(sizes.get(fold, 0)).cast("long").alias("test_rows"),
             F.col("test_rows").cast("long").alias("predicted"),
             "rmse",
         )
