@@ -11,11 +11,12 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import order_items, retail
-from strata.session import read_table, work_path
-from strata.sources import formats
+from strata.session import cut_lineage, read_table, work_path
+from strata.sources import formats, records
 
 FIRST_NAME = "Ada"
 LAST_NAME = "Reed"
@@ -244,6 +245,27 @@ GROUP BY c.customer_id
 """
 
 
+def run_order_item_report(
+    spark: SparkSession, lines_path: str, out_dir: str, on_error: str = records.FAIL
+) -> DataFrame:
+    """The order-item job over comma-separated item lines.
+
+    Parses fields 1 to 4 by position (failing on a malformed line unless
+    ``on_error="keep"``, which drops and counts it), writes each measure as
+    ``order_id,value`` text lines below ``out_dir``, and returns the measures.
+    The total line count is written to ``out_dir/line_count``.
+    """
+    lines = formats.read_lines(spark, lines_path)
+    parsed = records.parse_order_items(lines, on_error=on_error)
+    if on_error == records.KEEP:
+        parsed = parsed.filter("valid").drop("valid")
+    measures = cut_lineage(order_items.order_measures(parsed))
+    for column in ["revenue", "avg_line_revenue", "items"]:
+        formats.write_lines(measures, f"{out_dir}/{column}", ["order_id", column])
+    lines.agg(F.count(F.lit(1)).alias("lines")).write.mode("overwrite").json(f"{out_dir}/line_count")
+    return measures
+
+
 # --------------------------------------------------------------------------- command line
 
 

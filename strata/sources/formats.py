@@ -80,6 +80,15 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Quoted CSV that keeps outer spaces and doubles inner quotes."""
+    (
+        df.write.mode("overwrite").option("header", header).option("quote", '"')
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -93,7 +102,8 @@ def read_csv(
     strings unless ``infer`` asks for a typing pass over the data.
     """
     reader = spark.read.option("header", header).option("quote", '"').option("escape", '"')
-    reader = reader.option("multiLine", False)
+    reader = reader.option("multiLine", False).option("ignoreLeadingWhiteSpace", False)
+    reader = reader.option("ignoreTrailingWhiteSpace", False)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

@@ -19,7 +19,11 @@ KEEP = "keep"
 
 
 def _guard(valid: Column, value: Column, what: str, on_error: str) -> Column:
-    """``valid`` itself, or an error raised for the first invalid record."""
+    """``valid`` itself, or an error raised for the first invalid record.
+
+    In fail mode the parsers also filter on this column, so that column
+    pruning cannot drop the check when a caller reads only some fields.
+    """
     if on_error == KEEP:
         return valid
     if on_error != FAIL:
@@ -51,8 +55,11 @@ def parse_ratings(lines: DataFrame, value: str = "value", on_error: str = FAIL)
         & ~F.isnan(rating)
     )
     valid = F.coalesce(valid, F.lit(False))
+    guarded = _guard(valid, F.col(value), "rating line", on_error)
     typed = lines.select(F.col(value).alias("value"), user.alias("u"), movie.alias("m"),
-                         rating.alias("r"), ts.alias("t"), _guard(valid, F.col(value), "rating line", on_error).alias("valid"))
+                         rating.alias("r"), ts.alias("t"), guarded.alias("valid"))
+    if on_error == FAIL:
+        typed = typed.filter("valid")
     return typed.select(
         "value",
         F.when(F.col("valid"), F.col("u")).alias("user_id"),
@@ -93,23 +100,31 @@ def parse_order_items(lines: DataFrame, value: str = "value", on_error: str = FA
     """Six comma fields to ``order_id, product_id, quantity, total_price``.
 
     Fields 1 to 4 (zero-based) are read by position; the item id and unit
-    price are ignored as in the export.  Money becomes ``decimal(18,2)``.
+    price are ignored as in the export.  Money becomes ``decimal(18,2)``.  An
+    empty quantity or total is a null value; a line with another field count,
+    a missing id or a non-numeric field is malformed.
     """
     fields = F.split(F.col(value), ",", -1)
+
+    def optional(i: int, kind: str):
+        raw = F.trim(F.get(fields, i))
+        typed = raw.try_cast(kind)
+        return typed, (raw == "") | typed.isNotNull()
+
     order_id = F.get(fields, 1).try_cast("long")
     product_id = F.get(fields, 2).try_cast("long")
-    quantity = F.get(fields, 3).try_cast("int")
-    total = F.get(fields, 4).try_cast("decimal(18,2)")
+    quantity, quantity_ok = optional(3, "int")
+    total, total_ok = optional(4, "decimal(18,2)")
     valid = F.coalesce(
-        (F.size(fields) == 6) & order_id.isNotNull() & product_id.isNotNull()
-        & quantity.isNotNull() & total.isNotNull(),
+        (F.size(fields) == 6) & order_id.isNotNull() & product_id.isNotNull() & quantity_ok & total_ok,
         F.lit(False),
     )
     out = lines.select(
         order_id.alias("order_id"), product_id.alias("product_id"), quantity.alias("quantity"),
-        total.alias("total_price"), _guard(valid, F.col(value), "order item line", on_error).alias("valid"),
+        total.alias("total_price"),
+        _guard(valid, F.col(value), "order item line", on_error).alias("valid"),
     )
-    return out if on_error == KEEP else out.drop("valid")
+    return out if on_error == KEEP else out.filter("valid").drop("valid")
 
 
 def format_order_items(items: DataFrame) -> DataFrame:
@@ -173,7 +188,9 @@ def parse_tweet_archive(lines: DataFrame, value: str = "value", naive: bool = Fa
         return lines.select(field(1).alias("id"), field(2).alias("date"),
                             field(4).alias("user"), field(5).alias("text"))
     schema = ", ".join(f"{c} string" for c in TWEET_ARCHIVE_FIELDS)
-    parsed = F.from_csv(F.col(value), schema, {"quote": '"', "escape": '"'})
+    # Archive fields are never null: an empty quoted field is the empty string.
+    options = {"quote": '"', "escape": '"', "nullValue": "\u0000"}
+    parsed = F.from_csv(F.col(value), schema, options)
     return lines.select(parsed.alias("r")).select("r.id", "r.date", "r.user", "r.text")
 
 
