@@ -88,3 +88,12 @@ def revenue_per_customer(
     )
     known = customers.select("customer_id")
     return per_customer.join(known, "customer_id", "left_semi")
+
+
+def product_measures(items: DataFrame) -> DataFrame:
+    """Per product: exact ``revenue``, ``lines`` and summed ``quantity``."""
+    return items.groupBy("product_id").agg(
+        F.sum(_money()).cast(MONEY).alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("long")).alias("quantity"),
+    )

@@ -171,3 +171,26 @@ def customer_summary(
         F.max("named_city").alias("named_city"),
         F.max("top_canceller").alias("top_canceller"),
     )
+
+
+def cancellation_rate_per_city(
+    customers: DataFrame, orders: DataFrame, status: str = "CANCELED"
+) -> DataFrame:
+    """Per customer city: matched ``orders``, ``cancelled`` ones and their ``rate``.
+
+    Orders are folded to one row per customer id before the join, and the
+    per-city totals are partial aggregates, so a city holding a third of the
+    customers is combined map-side.
+    """
+    per_customer = orders.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("order_status") == F.lit(status)).alias("cancelled"),
+    )
+    located = customers.select("customer_id", CITY).join(per_customer, "customer_id", "inner")
+    per_city = located.groupBy(CITY).agg(
+        F.sum("orders").alias("orders"), F.sum("cancelled").alias("cancelled")
+    )
+    return per_city.select(
+        CITY, "orders", "cancelled",
+        F.try_divide(F.col("cancelled").cast("double"), F.col("orders")).alias("rate"),
+    )

@@ -245,6 +245,35 @@ GROUP BY c.customer_id
 """
 
 
+def revenue_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact revenue, line count and quantity of every product."""
+    return order_items.product_measures(_items(spark, tables_dir))
+
+
+REVENUE_PER_PRODUCT_SQL = """
+SELECT product_id,
+       CAST(sum(CAST(total_price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS quantity
+FROM order_lines GROUP BY product_id
+"""
+
+
+def cancellation_rate_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each city's orders that are cancelled."""
+    return retail.cancellation_rate_per_city(_customers(spark, tables_dir), _orders(spark, tables_dir))
+
+
+CANCELLATION_RATE_PER_CITY_SQL = """
+SELECT c.customer_city,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(count_if(o.order_status = 'CANCELED') AS BIGINT) AS cancelled,
+       count_if(o.order_status = 'CANCELED') / count(*) AS rate
+FROM shop_orders o JOIN shop_customers c ON o.order_customer_id = c.customer_id
+GROUP BY c.customer_city
+"""
+
+
 def run_order_item_report(
     spark: SparkSession, lines_path: str, out_dir: str, on_error: str = records.FAIL
 ) -> DataFrame:

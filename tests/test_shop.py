@@ -24,6 +24,8 @@ CASES = [
     (shop.items_per_order, shop.ITEMS_PER_ORDER_SQL),
     (shop.avg_quantity_per_product, shop.AVG_QUANTITY_PER_PRODUCT_SQL),
     (shop.revenue_per_customer, shop.REVENUE_PER_CUSTOMER_SQL),
+    (shop.revenue_per_product, shop.REVENUE_PER_PRODUCT_SQL),
+    (shop.cancellation_rate_per_city, shop.CANCELLATION_RATE_PER_CITY_SQL),
 ]
 
 
