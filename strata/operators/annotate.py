@@ -186,8 +186,15 @@ def correct_spelling(tokens: DataFrame, dictionary: DataFrame, min_length: int =
         .join(dictionary.select(F.col("word").alias("lower")), "lower", "left_anti")
     )
     forms = unknown.select("lower").distinct()
+    # Candidates differ in length by at most two, so a form longer than every
+    # dictionary word plus two (or a word longer than every form plus two) has
+    # no candidate; skipping their deletion variants changes no answer.
+    form_longest = forms.agg(F.max(F.length("lower"))).first()[0] or 0
+    word_longest = dictionary.agg(F.max(F.length("word"))).first()[0] or 0
+    forms = forms.filter(F.length("lower") <= word_longest + 2)
+    words = dictionary.filter(F.length("word") <= form_longest + 2)
     form_keys = forms.select("lower", F.explode(_deletions(F.col("lower"))).alias("key"))
-    word_keys = dictionary.select("word", "freq", F.explode(_deletions(F.col("word"))).alias("key"))
+    word_keys = words.select("word", "freq", F.explode(_deletions(F.col("word"))).alias("key"))
     pairs = (
         form_keys.join(word_keys, "key")
         .filter(F.abs(F.length("lower") - F.length("word")) <= 2)
