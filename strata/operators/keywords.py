@@ -97,6 +97,14 @@ def keyword_day_report(posts: DataFrame, keywords: Sequence[str]) -> DataFrame:
     )
 
 
+def with_keywords(
+    posts: DataFrame, keywords: Sequence[str], n: int = 1, exact: bool = False
+) -> DataFrame:
+    """Posts mentioning at least (or exactly) ``n`` distinct keywords."""
+    hits = F.size(matched_keywords("text", keywords))
+    return posts.filter(F.coalesce((hits == n) if exact else (hits >= n), F.lit(False)))
+
+
 def keyword_share(
     posts: DataFrame, keywords: Sequence[str], n: int = 1, exact: bool = False
 ) -> DataFrame:

@@ -75,6 +75,11 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
+def encode_json(df: DataFrame, column: str = "value") -> DataFrame:
+    """Each row as one JSON object string; null fields are left out."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias(column))
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as a JSON-lines folder, nulls kept as explicit fields."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -194,6 +194,24 @@ def parse_tweet_archive(lines: DataFrame, value: str = "value", naive: bool = Fa
     return lines.select(parsed.alias("r")).select("r.id", "r.date", "r.user", "r.text")
 
 
+POST_FIELDS = ["id", "created_at", "text"]
+
+
+def parse_post_lines(lines: DataFrame, value: str = "value", naive: bool = False) -> DataFrame:
+    """Post CSV lines ``id,created_at,text`` to string fields.
+
+    Quote-aware by default, so a text with commas stays whole; ``naive=True``
+    cuts at every comma and keeps the third piece, as a plain split would.
+    """
+    if naive:
+        parts = F.split(F.col(value), ",", -1)
+        return lines.select(F.get(parts, 0).alias("id"), F.get(parts, 1).alias("created_at"),
+                            F.get(parts, 2).alias("text"))
+    schema = ", ".join(f"{c} string" for c in POST_FIELDS)
+    parsed = F.from_csv(F.col(value), schema, {"quote": '"', "escape": '"'})
+    return lines.select(parsed.alias("r")).select("r.*")
+
+
 TWEET_PAYLOAD_SCHEMA = "id string, date string, user string, text string, retweets string"
 
 

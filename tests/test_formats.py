@@ -133,3 +133,17 @@ def test_housing_csv_types(spark, odd_dir):
     raw = formats.read_csv(spark, src, infer=True)
     assert all(t in ("double", "int") for _c, t in raw.dtypes)
     assert raw.columns[-1] == "medv"
+
+
+def test_post_lines_and_json_encoding(spark):
+    # Made-up post lines for the test.
+    lines = spark.createDataFrame([('7,2024-01-01 10:00:00,"solar, wind"',), ("8,2024-01-02 09:00:00,rocket",)],
+                                  "value string")
+    full = records.parse_post_lines(lines).orderBy("id").collect()
+    assert [r["text"] for r in full] == ["solar, wind", "rocket"]
+    cut = records.parse_post_lines(lines, naive=True).orderBy("id").collect()
+    assert cut[0]["text"] == '"solar'
+    kept = kw.with_keywords(records.parse_post_lines(lines), ["rocket"]).collect()
+    assert [r["id"] for r in kept] == ["8"]
+    encoded = formats.encode_json(spark.createDataFrame([(1, None, "a")], "x int, y string, z string"))
+    assert encoded.first()["value"] == '{"x":1,"z":"a"}'
