@@ -11,6 +11,8 @@ inclusive.  Every stage is a DataFrame job:
 * Spelling candidates come from an equi-join on deletion variants (at most
   two deletions on either side), never from pairing vocabularies; only the
   candidate pairs are scored by the exact edit distance.
+* Word vectors are sparse random projections of context counts, built with
+  aggregates only (no model collected to one place).
 * Entity tags come from an equi-join of token n-grams with the tokenized name
   list, the longest match at each token, and a left-to-right greedy pass over
   the (sparse) matches of each sentence.
@@ -19,8 +21,6 @@ inclusive.  Every stage is a DataFrame job:
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,23 +225,60 @@ def apply_corrections(tokens: DataFrame, corrections: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- vectors
 
 
-def fit_word_vectors(corrected: DataFrame, min_count: int = 5, seed: int = 11):
-    """Word2Vec vectors (``VECTOR_SIZE`` dimensions) over corrected sentences."""
-    sentences = corrected.groupBy("path", "sentence").agg(
-        F.sort_array(F.collect_list(F.struct("token", "corrected"))).alias("_t")
-    ).select(F.col("_t.corrected").alias("words"))
-    parallelism = corrected.sparkSession.sparkContext.defaultParallelism
-    model = Word2Vec(vectorSize=VECTOR_SIZE, minCount=min_count, seed=seed, maxIter=1,
-                     numPartitions=parallelism, inputCol="words", outputCol="_v").fit(sentences)
-    return model.getVectors()
+def fit_word_vectors(
+    corrected: DataFrame, min_count: int = 5, window: int = 2, nonzeros: int = 4, seed: int = 11
+) -> DataFrame:
+    """``word, vector`` (``VECTOR_SIZE`` floats, unit length) for frequent words.
+
+    A word's vector is its context-count profile (words up to ``window``
+    tokens away in the same sentence) under a sparse random projection: each
+    context occurrence adds one to ``nonzeros`` hashed dimensions with hashed
+    signs.  The sums are aggregates with a map-side partial step, so the
+    vocabulary is never gathered in one place and a frequent word is folded
+    before the shuffle; no per-word group exceeds ``VECTOR_SIZE`` rows.  Words
+    seen fewer than ``min_count`` times get no vector.
+    """
+    order = Window.partitionBy("path").orderBy("token")
+    near = []
+    for d in range(1, window + 1):
+        for shift in (F.lead, F.lag):
+            same = shift("sentence", d).over(order) == F.col("sentence")
+            near.append(F.when(same, shift("corrected", d).over(order)))
+    around = corrected.select(F.col("corrected").alias("word"), F.array(*near).alias("near"))
+    pairs = around.select(
+        "word", F.explode(F.filter("near", lambda c: c.isNotNull())).alias("context")
+    )
+    spread = pairs.select(
+        "word",
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(nonzeros - 1)), lambda i: F.struct(
+            F.pmod(F.xxhash64(F.lit(seed), F.col("context"), i), F.lit(VECTOR_SIZE)).cast("int").alias("dim"),
+            (F.lit(1) - F.pmod(F.xxhash64(F.lit(seed + 1), F.col("context"), i), F.lit(2)) * 2)
+            .cast("double").alias("value"),
+        ))).alias("p"),
+    ).select("word", "p.dim", "p.value")
+    per_dim = spread.groupBy("word", "dim").agg(F.sum("value").alias("value"))
+    frequent = (
+        corrected.groupBy(F.col("corrected").alias("word")).agg(F.count(F.lit(1)).alias("freq"))
+        .filter(F.col("freq") >= min_count).select("word")
+    )
+    dense = per_dim.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("dim", "value"))).alias("m")
+    ).select(
+        "word",
+        F.transform(F.sequence(F.lit(0), F.lit(VECTOR_SIZE - 1)),
+                    lambda j: F.coalesce(F.try_element_at("m", j), F.lit(0.0))).alias("v"),
+    )
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
+    return dense.join(frequent, "word", "left_semi").select(
+        "word",
+        F.transform("v", lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)).cast("float"))
+        .alias("vector"),
+    )
 
 
 def embed_tokens(corrected: DataFrame, vectors: DataFrame) -> DataFrame:
     """Corrected tokens with a ``VECTOR_SIZE``-dimensional ``embedding`` (zeros when unknown)."""
-    table = vectors.select(
-        F.col("word").alias("corrected"),
-        vector_to_array(F.col("vector"), "float32").alias("embedding"),
-    )
+    table = vectors.select(F.col("word").alias("corrected"), F.col("vector").alias("embedding"))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), VECTOR_SIZE)
     return corrected.join(table, "corrected", "left").withColumn(
         "embedding", F.coalesce(F.col("embedding"), zeros)

@@ -159,3 +159,20 @@ def test_word_vectors(spark, sf0001):
     rows = vectors.limit(200).collect()
     assert rows and all(len(r["embedding"]) == an.VECTOR_SIZE for r in rows)
     assert vectors.count() == annotate._tokens(spark, sf0001).count()
+
+
+def test_vectors_follow_contexts(spark):
+    # Made-up sentences for the test: "cat" and "dog" share every context.
+    text = " ".join(["the cat sat down.", "the dog sat down.", "a big red tree."] * 6)
+    tokens = an.tokenize(an.by_document(an.clean_documents(_docs(spark, [text]))))
+    corrected = tokens.withColumn("corrected", F.col("result"))
+    vectors = {r["word"]: r["vector"] for r in an.fit_word_vectors(corrected).collect()}
+    assert set(vectors) >= {"cat", "dog", "tree", "the"}
+    assert all(len(v) == an.VECTOR_SIZE for v in vectors.values())
+
+    def cos(a, b):
+        return sum(x * y for x, y in zip(a, b))
+
+    assert cos(vectors["cat"], vectors["dog"]) > 0.99
+    assert cos(vectors["cat"], vectors["dog"]) > cos(vectors["cat"], vectors["tree"])
+    assert abs(cos(vectors["the"], vectors["the"]) - 1.0) < 1e-5
