@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import collapse_whitespace
+from strata.session import cut_lineage
 
 # One piece is the exception 'e-mail' (any case), a run of letters, digits,
 # combining marks and apostrophes, any other single non-space code point, or
@@ -178,13 +179,15 @@ def correct_spelling(tokens: DataFrame, dictionary: DataFrame, min_length: int =
     in the dictionary.  The correction is the most frequent dictionary word at
     distance 1 (ties to the smaller word), else at distance 2, else null.
     """
-    unknown = (
+    dictionary = cut_lineage(dictionary)
+    known = dictionary.select(F.col("word").alias("lower"))
+    letter_tokens = (
         tokens.filter(F.col("result").rlike(LETTERS_ONLY) & (F.length("result") >= min_length))
         .select(F.col("result").alias("token"))
         .distinct()
         .withColumn("lower", F.lower("token"))
-        .join(dictionary.select(F.col("word").alias("lower")), "lower", "left_anti")
     )
+    unknown = cut_lineage(letter_tokens.join(known, "lower", "left_anti"))
     forms = unknown.select("lower").distinct()
     # Candidates differ in length by at most two, so a form longer than every
     # dictionary word plus two (or a word longer than every form plus two) has

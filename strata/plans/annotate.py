@@ -137,10 +137,10 @@ def run_annotation(docs: DataFrame, name_list: DataFrame, out_dir: str | None =
     cleaned = an.by_document(an.clean_documents(docs))
     sentences = an.split_sentences(cleaned)
     tokens = cut_lineage(an.tokenize(cleaned))
-    corrections = an.correct_spelling(tokens, an.spelling_dictionary(tokens))
+    corrections = cut_lineage(an.correct_spelling(tokens, an.spelling_dictionary(tokens)))
     corrected = an.apply_corrections(tokens, corrections)
     embedded = an.embed_tokens(corrected, an.fit_word_vectors(corrected))
-    matches = an.entity_matches(tokens, name_list)
+    matches = cut_lineage(an.entity_matches(tokens, name_list))
     tagged = an.tag_tokens(tokens, matches)
     nested = an.nested_sentences(embedded, tagged)
     if out_dir:
