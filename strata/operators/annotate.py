@@ -215,19 +215,23 @@ def correct_spelling(tokens: DataFrame, dictionary: DataFrame, min_length: int =
     )
 
 
-def apply_corrections(tokens: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Tokens with ``corrected`` text (the correction where one exists)."""
+def apply_corrections(tokens: DataFrame, corrections: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Tokens with ``corrected`` text (the correction where one exists).
+
+    The corrections table (one row per distinct misspelling) is broadcast when
+    its row count is at most ``broadcast_rows``, which keeps the tokens in
+    their per-document partitioning; a larger table is joined by a shuffle.
+    """
     fixes = corrections.filter(F.col("correction").isNotNull()).select(
         F.col("token").alias("result"), "correction"
     )
+    if fixes.count() <= broadcast_rows:
+        fixes = F.broadcast(fixes)
     return tokens.join(fixes, "result", "left").withColumn(
         "corrected", F.coalesce(F.col("correction"), F.col("result"))
     ).drop("correction")
 
 
-# --------------------------------------------------------------------------- vectors
-
-
 def fit_word_vectors(
     corrected: DataFrame, min_count: int = 5, window: int = 2, nonzeros: int = 4, seed: int = 11
 ) -> DataFrame:
