@@ -112,3 +112,40 @@ def test_job_reports_error(spark, sf0001):
     factors = ratings.rating_factor_model(spark, sf0001)
     assert {r["side"] for r in factors.select("side").distinct().collect()} == {"user", "movie"}
     assert recommend.DEFAULT_RANK == len(factors.first()["features"])
+
+
+def _sf01():
+    from conftest import data_root
+
+    return os.path.join(data_root(), "sf0.1")
+
+
+def test_recommendation_quality(spark):
+    tables = _sf01()
+    rated = ratings.ratings(spark, tables)
+    overall = rated.agg(F.avg("rating")).first()[0]
+    movies = ratings.recommend_movies_per_user(spark, tables)
+    hits = movies.join(rated, ["user_id", "movie_id"])
+    per_user = hits.groupBy("user_id").agg(F.avg("rating").alias("r"))
+    assert per_user.agg(F.avg("r")).first()[0] >= overall
+    ordered = movies.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "score"))).alias("s")
+    ).collect()
+    assert all(all(a["score"] >= b["score"] for a, b in zip(r["s"], r["s"][1:])) for r in ordered)
+    users = ratings.recommend_users_per_movie(spark, tables)
+    assert users.join(rated, ["user_id", "movie_id"]).agg(F.avg("rating")).first()[0] >= overall
+    assert users.select("movie_id").distinct().count() == rated.select("movie_id").distinct().count()
+
+
+def test_fold_errors_beat_the_mean_when_enough_pairs(spark):
+    tables = _sf01()
+    folded = ratings.with_folds(spark, tables)
+    report = {r["fold"]: r for r in ratings.als_fold_evaluation(spark, tables).collect()}
+    for fold, row in report.items():
+        if row["predicted"] < 100:
+            continue
+        mean = folded.filter(F.col("fold") != fold).agg(F.avg("rating")).first()[0]
+        model = ratings._fit(folded.filter(F.col("fold") != fold))
+        pred = recommend.predict(model, folded.filter(F.col("fold") == fold))
+        base = pred.agg(F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("rating"), 2)))).first()[0]
+        assert row["rmse"] <= base
