@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, lineage cuts and intermediate tables live below it,
     so that they survive the loss of an executor.  The setting is read from
-    the session; when it is unset the caller must configure it (tests do).
+    the session.  When it is unset, a local-mode session gets a folder of its
+    own; on a cluster the caller must configure it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its checkpoints in a folder of its own.
+        root = tempfile.mkdtemp(prefix="strata-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
