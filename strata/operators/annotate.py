@@ -215,7 +215,9 @@ def correct_spelling(tokens: DataFrame, dictionary: DataFrame, min_length: int =
     )
 
 
-def apply_corrections(tokens: DataFrame, corrections: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+def apply_corrections(
+    tokens: DataFrame, corrections: DataFrame, broadcast_rows: int = 1_000_000
+) -> DataFrame:
     """Tokens with ``corrected`` text (the correction where one exists).
 
     The corrections table (one row per distinct misspelling) is broadcast when

@@ -25,7 +25,11 @@ _SCALE = 1_000_000
 
 
 def hash_split(
-    df: DataFrame, weights: Sequence[float], seed: int, labels: Sequence[str], columns: Sequence[str] | None = None
+    df: DataFrame,
+    weights: Sequence[float],
+    seed: int,
+    labels: Sequence[str],
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """``df`` with ``split`` = one of ``labels``, drawn with the given weights.
 
@@ -121,6 +125,7 @@ def holdout_per_key(
 
 def _cap_tests(tests: DataFrame, columns: Sequence[str], order: Sequence[str], cap: int) -> DataFrame:
     """Keep the first ``cap`` test copies in ``order``: a distributed top-k."""
-    copies = tests.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_test").cast("int"))).alias("_one"))
+    ones = F.array_repeat(F.lit(1), F.col("_test").cast("int"))
+    copies = tests.select(*columns, F.explode(ones).alias("_one"))
     first = copies.orderBy(*order).limit(cap)
     return first.groupBy(*columns).agg(F.count(F.lit(1)).alias("_test"))

@@ -22,7 +22,9 @@ from strata.streaming import io
 from strata.streaming.words import BATCH_COUNT_SCHEMA
 
 
-def interval_token_counts(lines: DataFrame, interval: str = "3 seconds", delay: str = "10 minutes") -> DataFrame:
+def interval_token_counts(
+    lines: DataFrame, interval: str = "3 seconds", delay: str = "10 minutes"
+) -> DataFrame:
     """Non-empty whitespace tokens counted per arrival interval."""
     tokens = lines.withWatermark("received_at", delay).select(
         F.window("received_at", interval).start.alias("batch_start"),

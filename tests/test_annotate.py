@@ -36,7 +36,9 @@ def test_offsets_slice_back(spark):
     clean = cleaned.first()["text"]
     assert clean == "Ada Reed sent an E-mail. She livs in Northby! Café 🚀 ok?"
     sentences = an.split_sentences(an.by_document(cleaned)).orderBy("sentence").collect()
-    assert [s["text"] for s in sentences] == ["Ada Reed sent an E-mail.", "She livs in Northby!", "Café 🚀 ok?"]
+    assert [s["text"] for s in sentences] == [
+        "Ada Reed sent an E-mail.", "She livs in Northby!", "Café 🚀 ok?"
+    ]
     assert all(clean[s["begin"]: s["end"] + 1] == s["text"] for s in sentences)
     tokens = an.tokenize(an.by_document(cleaned)).orderBy("token").collect()
     assert [t["result"] for t in tokens][:6] == ["Ada", "Reed", "sent", "an", "E-mail", "."]

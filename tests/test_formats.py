@@ -137,8 +137,9 @@ def test_housing_csv_types(spark, odd_dir):
 
 def test_post_lines_and_json_encoding(spark):
     # Made-up post lines for the test.
-    lines = spark.createDataFrame([('7,2024-01-01 10:00:00,"solar, wind"',), ("8,2024-01-02 09:00:00,rocket",)],
-                                  "value string")
+    lines = spark.createDataFrame(
+        [('7,2024-01-01 10:00:00,"solar, wind"',), ("8,2024-01-02 09:00:00,rocket",)], "value string"
+    )
     full = records.parse_post_lines(lines).orderBy("id").collect()
     assert [r["text"] for r in full] == ["solar, wind", "rocket"]
     cut = records.parse_post_lines(lines, naive=True).orderBy("id").collect()
