@@ -15,7 +15,7 @@ inclusive.  Every stage is a DataFrame job:
   aggregates only (no model collected to one place).
 * Entity tags come from an equi-join of token n-grams with the tokenized name
   list, the longest match at each token, and a left-to-right greedy pass over
-  the (sparse) matches of each sentence.
+  each chain of overlapping matches.
 """
 
 from __future__ import annotations
@@ -352,19 +352,36 @@ def _candidates(tokens: DataFrame, names: DataFrame, longest: int, small_names:
 
 
 def _greedy(candidates: DataFrame) -> DataFrame:
-    """Left-to-right, non-overlapping choice among each sentence's matches."""
-    per_sentence = candidates.groupBy("path", "sentence").agg(
-        F.array_sort(F.collect_list(F.struct("token", "size", "label", "begin", "end", "result"))).alias("c")
+    """Left-to-right, non-overlapping choice among each sentence's matches.
+
+    Matches are first cut into clusters: a match that starts at or after the
+    end of every earlier match of its sentence opens a new cluster, and the
+    greedy choice in one cluster cannot affect another.  Only a cluster (a
+    chain of overlapping matches, a few tokens long) is folded in one row.
+    """
+    sentence = Window.partitionBy("path", "sentence").orderBy("token")
+    reach = F.max(F.col("token") + F.col("size")).over(
+        sentence.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    opens = candidates.withColumn("_opens", F.coalesce(F.col("token") >= reach, F.lit(True)).cast("int"))
+    clustered = opens.withColumn(
+        "_cluster", F.sum("_opens").over(sentence.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    match = F.struct("token", "size", "label", "begin", "end", "result")
+    per_cluster = clustered.groupBy("path", "sentence", "_cluster").agg(
+        F.array_sort(F.collect_list(match)).alias("c")
     )
-    start = F.struct(F.lit(-1).alias("free"), F.array().cast(per_sentence.schema["c"].dataType).alias("kept"))
+    kept_type = per_cluster.schema["c"].dataType
+    start = F.struct(F.lit(-1).alias("free"), F.array().cast(kept_type).alias("kept"))
     chosen = F.aggregate(
         "c", start,
         lambda acc, m: F.when(
             m["token"] >= acc["free"],
-            F.struct((m["token"] + m["size"]).alias("free"), F.concat(acc["kept"], F.array(m)).alias("kept")),
+            F.struct((m["token"] + m["size"]).alias("free"),
+                     F.concat(acc["kept"], F.array(m)).alias("kept")),
         ).otherwise(acc),
     )
-    return per_sentence.select("path", "sentence", F.explode(chosen["kept"]).alias("m")).select(
+    return per_cluster.select("path", "sentence", F.explode(chosen["kept"]).alias("m")).select(
         "path", "sentence", "m.*"
     )
 

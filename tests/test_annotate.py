@@ -178,3 +178,14 @@ def test_vectors_follow_contexts(spark):
     assert cos(vectors["cat"], vectors["dog"]) > 0.99
     assert cos(vectors["cat"], vectors["dog"]) > cos(vectors["cat"], vectors["tree"])
     assert abs(cos(vectors["the"], vectors["the"]) - 1.0) < 1e-5
+
+
+def test_overlapping_matches_resolve_left_to_right(spark):
+    names = spark.createDataFrame(
+        [("Ash Bay", "PER"), ("Bay Cove", "ORG"), ("Cove Dale", "LOC")], "phrase string, label string"
+    )
+    # Made-up sentence for the test: three overlapping two-token names.
+    docs = _docs(spark, ["Ash Bay Cove Dale End"])
+    tokens = an.tokenize(an.by_document(an.clean_documents(docs)))
+    tags = [r["tag"] for r in an.tag_tokens(tokens, an.entity_matches(tokens, names)).orderBy("token").collect()]
+    assert tags == ["B-PER", "I-PER", "B-LOC", "I-LOC", "O"]
