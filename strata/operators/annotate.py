@@ -435,11 +435,14 @@ def chunks(matches: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- nested output
 
 
-def nested_sentences(embedded: DataFrame, tagged: DataFrame) -> DataFrame:
+def nested_sentences(embedded: DataFrame, tagged: DataFrame, block: int = 1000) -> DataFrame:
     """Per sentence, its token annotations as an ordered array of structs with
-    ``begin, end, result`` and a ``metadata`` map (sentence, corrected, tag),
-    plus the ``embeddings``.  One row per sentence keeps rows bounded by
-    sentence size."""
+    ``begin, end, result``, a ``metadata`` map (sentence, corrected, tag) and
+    the ``embeddings``.
+
+    A row holds at most ``block`` tokens (a longer sentence continues in the
+    next row, ``part`` counting from 0), so no row grows with the document.
+    """
     joined = embedded.join(tagged.select("path", "token", "tag"), ["path", "token"])
     annotation = F.struct(
         "token", "begin", "end", "result",
@@ -450,9 +453,11 @@ def nested_sentences(embedded: DataFrame, tagged: DataFrame) -> DataFrame:
         ).alias("metadata"),
         F.col("embedding").alias("embeddings"),
     )
+
     def by_token(a: Column, b: Column) -> Column:
         return F.when(a["token"] < b["token"], -1).when(a["token"] > b["token"], 1).otherwise(0)
 
-    return joined.groupBy("path", "sentence").agg(
+    part = F.floor(F.col("token") / F.lit(block)).cast("int").alias("part")
+    return joined.groupBy("path", "sentence", part).agg(
         F.array_sort(F.collect_list(annotation), by_token).alias("tokens")
     )
