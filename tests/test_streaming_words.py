@@ -69,3 +69,27 @@ def test_running_equals_batch_word_count(spark, sf001):
     batch = words.count_words(words.line_space_tokens(lines))
     stream = sw.running_word_count(spark, sf001)
     assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+
+
+def test_interval_counts_survive_restart(spark):
+    base = tempfile.mkdtemp(prefix="strata-stream-")
+    schema = "value string, received_at timestamp"
+
+    def arrive(name, rows):
+        df = spark.createDataFrame(rows, "value string, t string").select(
+            "value", F.to_timestamp("t").alias("received_at"))
+        df.coalesce(1).write.parquet(f"{base}/src/{name}")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(f"{base}/src/*")
+        q = sw.start_interval_word_count(stream, f"{base}/out", f"{base}/ckpt", {"availableNow": True})
+        io.run_until_caught_up(q)
+        return sorted((r["batch_start"].second, r["word"], r["count"])
+                      for r in sw.final_interval_counts(spark, f"{base}/out").collect())
+
+    arrive("a", [("x y", "2026-12-01 10:00:00.1"), ("x", "2026-12-01 10:00:01.0")])
+    assert run() == [(0, "x", 2), (0, "y", 1)]
+    assert run() == [(0, "x", 2), (0, "y", 1)]
+    # A late line for the first interval and a line for the next one.
+    arrive("b", [("x", "2026-12-01 10:00:02.9"), ("z", "2026-12-01 10:00:03.5")])
+    assert run() == [(0, "x", 3), (0, "y", 1), (3, "z", 1)]
