@@ -63,3 +63,24 @@ def test_live_views_equal_batch_views(spark, sf001):
     top = batch_tweets.top_tweet_users(spark, sf001).select("user", "tweets", F.col("rank").cast("int"))
     live_top = st.live_user_activity(spark, sf001).filter("rank is not null").select("user", "tweets", "rank")
     assert top.exceptAll(live_top).count() == 0 and live_top.count() == 20
+
+
+def test_live_counts_continue_after_restart(spark, sf001):
+    base = tempfile.mkdtemp(prefix="strata-live-")
+    messages = spark.read.parquet(os.path.join(sf001, "tweet_messages.parquet"))
+    first, second = messages.randomSplit([0.5, 0.5], seed=5)
+    first.write.parquet(f"{base}/topic/part=a")
+
+    def run():
+        stream = spark.readStream.schema(messages.schema).parquet(f"{base}/topic/*")
+        q = st.start_user_activity(stream, f"{base}/out", f"{base}/ckpt", {"availableNow": True})
+        io.run_until_caught_up(q)
+        return io.latest_snapshot(spark, f"{base}/out", st.USER_COUNT_SCHEMA)
+
+    before = {r["user"]: r["tweets"] for r in run().collect()}
+    second.write.parquet(f"{base}/topic/part=b")
+    after = run()
+    expected = tw.tweets_per_user(batch_tweets.decoded(spark, sf001))
+    assert after.exceptAll(expected).count() == 0 and expected.exceptAll(after).count() == 0
+    grown = {r["user"]: r["tweets"] for r in after.collect()}
+    assert all(grown[u] >= n for u, n in before.items())
