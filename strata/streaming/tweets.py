@@ -204,3 +204,29 @@ SELECT CAST(CASE
        CAST(count(*) AS BIGINT) AS tweets
 FROM tweet_archive GROUP BY 1
 """
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Ingest the tweet topic into the store until stopped."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Tweet topic to tweet store")
+    parser.add_argument("store")
+    parser.add_argument("checkpoint")
+    parser.add_argument("--servers", help="message brokers; without them --folder is replayed")
+    parser.add_argument("--topic", default=TOPIC)
+    parser.add_argument("--folder", help="Parquet folder of topic records")
+    parser.add_argument("--show", type=int, default=20, help="rows printed per micro-batch")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("tweet-ingest").getOrCreate()
+    if args.servers:
+        source = io.topic_stream(spark, args.servers, args.topic)
+    else:
+        schema = spark.read.parquet(args.folder).schema
+        source = io.folder_stream(spark, args.folder, schema)
+    query = start_ingest(source, args.store, args.checkpoint, show_rows=args.show)
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -129,3 +129,28 @@ PER_BATCH_WORD_COUNT_SQL = (
        CAST(count(*) AS BIGINT) AS count
 FROM tokens GROUP BY 1, 2"""
 )
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Count words of lines arriving on a socket until stopped."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Streaming word counts from a socket")
+    parser.add_argument("host")
+    parser.add_argument("port", type=int)
+    parser.add_argument("out_dir")
+    parser.add_argument("checkpoint")
+    parser.add_argument("--per-interval", action="store_true",
+                        help="counts per 3-second arrival interval instead of running totals")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("stream-word-count").getOrCreate()
+    lines = io.socket_lines(spark, args.host, args.port)
+    if args.per_interval:
+        query = start_interval_word_count(lines, args.out_dir, args.checkpoint)
+    else:
+        query = start_running_word_count(lines, args.out_dir, args.checkpoint)
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
