@@ -257,32 +257,36 @@ def fit_word_vectors(
     pairs = around.select(
         "word", F.explode(F.filter("near", lambda c: c.isNotNull())).alias("context")
     )
-    spread = pairs.select(
-        "word",
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(nonzeros - 1)), lambda i: F.struct(
-            F.pmod(F.xxhash64(F.lit(seed), F.col("context"), i), F.lit(VECTOR_SIZE)).cast("int").alias("dim"),
-            (F.lit(1) - F.pmod(F.xxhash64(F.lit(seed + 1), F.col("context"), i), F.lit(2)) * 2)
+    hashed = [
+        F.struct(
+            F.pmod(F.xxhash64(F.lit(seed), F.col("context"), F.lit(i)), F.lit(VECTOR_SIZE))
+            .cast("int").alias("dim"),
+            (F.lit(1) - F.pmod(F.xxhash64(F.lit(seed + 1), F.col("context"), F.lit(i)), F.lit(2)) * 2)
             .cast("double").alias("value"),
-        ))).alias("p"),
-    ).select("word", "p.dim", "p.value")
+        )
+        for i in range(nonzeros)
+    ]
+    spread = pairs.select("word", F.explode(F.array(*hashed)).alias("p")).select(
+        "word", "p.dim", "p.value"
+    )
     per_dim = spread.groupBy("word", "dim").agg(F.sum("value").alias("value"))
     frequent = (
         corrected.groupBy(F.col("corrected").alias("word")).agg(F.count(F.lit(1)).alias("freq"))
         .filter(F.col("freq") >= min_count).select("word")
     )
-    dense = per_dim.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("dim", "value"))).alias("m")
-    ).select(
-        "word",
-        F.transform(F.sequence(F.lit(0), F.lit(VECTOR_SIZE - 1)),
-                    lambda j: F.coalesce(F.try_element_at("m", j), F.lit(0.0))).alias("v"),
+    profile = per_dim.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("dim", "value"))).alias("m"),
+        F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"),
     )
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
-    return dense.join(frequent, "word", "left_semi").select(
+    scale = F.when(F.col("norm") > 0, F.lit(1.0) / F.col("norm")).otherwise(F.lit(0.0))
+    dense = profile.select(
         "word",
-        F.transform("v", lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)).cast("float"))
-        .alias("vector"),
+        F.transform(
+            F.sequence(F.lit(0), F.lit(VECTOR_SIZE - 1)),
+            lambda j: (F.coalesce(F.try_element_at("m", j), F.lit(0.0)) * scale).cast("float"),
+        ).alias("vector"),
     )
+    return dense.join(frequent, "word", "left_semi")
 
 
 def embed_tokens(corrected: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def positions(word: Column, m: int, k: int) -> Column:
     """The ``k`` bit positions of ``word`` in a filter of ``m`` bits."""
     h1 = F.pmod(F.xxhash64(word), F.lit(m))
     h2 = F.pmod(F.xxhash64(F.lit(SECOND_HASH_SEED), word), F.lit(m))
-    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                       lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(m)))
+    # Plain expressions per position (k is known), so the whole step compiles.
+    return F.array(*[F.pmod(h1 + F.lit(i).cast("long") * h2, F.lit(m)) for i in range(k)])
 
 
 def _slot_masks(words: DataFrame, col: str, m: int, k: int, keep: list[str]) -> DataFrame:
