@@ -19,8 +19,8 @@ from strata.functions.text import space_tokens, text_lines, whitespace_tokens
 
 def document_space_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word`` rows: each document cut into lines, each line split on spaces."""
-    tokens = F.flatten(F.transform(text_lines(F.col(text)), space_tokens))
-    return docs.select(F.explode(tokens).alias("word"))
+    lines = docs.select(F.explode(text_lines(F.col(text))).alias("line"))
+    return lines.select(F.explode(space_tokens(F.col("line"))).alias("word"))
 
 
 def line_space_tokens(lines: DataFrame, value: str = "value") -> DataFrame:
