@@ -84,3 +84,13 @@ def test_stream_words_not_in_corpus(spark, sf001):
     assert all(listed[(r["batch_start"], r["word"])] == r["count"] for r in absent
                if (r["batch_start"], r["word"]) in listed)
     assert len(missing) <= 0.02 * max(len(absent), 1) + 1
+
+
+def test_empty_corpus_filter(spark):
+    docs = spark.createDataFrame([], "path string, text string")
+    flt, vocab, n = jobs.corpus_filter(spark, docs)
+    assert n == 0 and (flt.m, flt.k) == (64, 1)
+    probes = spark.createDataFrame([("a",), ("b",)], "word string")
+    answers = {r["word"]: r["might_contain"] for r in jobs.flag_probes(flt, vocab, probes).collect()}
+    assert answers == {"a": False, "b": False}
+    assert bloom.fill(flt).first()["fill"] == 0.0

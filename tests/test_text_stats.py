@@ -113,3 +113,10 @@ def test_membership_flags(spark):
            words.exact_membership(probes, words.vocabulary_tokens(docs)).collect()}
     assert got == {"cat": True, "the": False, "café": True, "dog": False}
     assert docs.select(F.lit(1)).count() == 1
+
+
+def test_no_keywords_match_nothing(spark):
+    data = spark.createDataFrame([(1, "2024-01-01 1", "a b")], "id long, created_at string, text string")
+    row = kw.keyword_share(data, []).first()
+    assert (row["total"], row["matching"]) == (1, 0)
+    assert kw.keyword_totals(data, []).count() == 0
