@@ -27,10 +27,11 @@ def interval_token_counts(
 ) -> DataFrame:
     """Non-empty whitespace tokens counted per arrival interval."""
     tokens = lines.withWatermark("received_at", delay).select(
-        F.window("received_at", interval).start.alias("batch_start"),
+        F.window("received_at", interval).alias("interval"),
         F.explode(nonempty_whitespace_tokens(F.col("value"))).alias("word"),
     )
-    return tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = tokens.groupBy("interval", "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("interval.start").alias("batch_start"), "word", "count")
 
 
 def start_new_words(

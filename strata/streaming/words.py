@@ -42,10 +42,11 @@ def running_counts(lines: DataFrame) -> DataFrame:
 def interval_counts(lines: DataFrame, interval: str = "3 seconds", delay: str = "10 minutes") -> DataFrame:
     """Token counts per fixed arrival-time interval ``[t, t + interval)``."""
     tokens = lines.withWatermark("received_at", delay).select(
-        F.window("received_at", interval).start.alias("batch_start"),
+        F.window("received_at", interval).alias("interval"),
         F.explode(space_tokens(F.col("value"))).alias("word"),
     )
-    return tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = tokens.groupBy("interval", "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("interval.start").alias("batch_start"), "word", "count")
 
 
 def start_running_word_count(
@@ -64,12 +65,17 @@ def start_running_word_count(
 
 def start_interval_word_count(
     lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-    interval: str = "3 seconds", delay: str = "10 minutes",
+    interval: str = "3 seconds", delay: str = "10 minutes", mode: str = "update",
 ):
-    """Start the per-interval count; each trigger writes the intervals it changed."""
+    """Start the per-interval count.
+
+    In ``update`` mode each trigger writes the intervals it changed; in
+    ``append`` mode an interval is written once, when the watermark (latest
+    arrival minus ``delay``) has passed its end.
+    """
     trigger = trigger or {"processingTime": interval}
     return (
-        interval_counts(lines, interval, delay).writeStream.outputMode("update")
+        interval_counts(lines, interval, delay).writeStream.outputMode(mode)
         .foreachBatch(io.batch_writer(out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)

@@ -93,3 +93,22 @@ def test_interval_counts_survive_restart(spark):
     # A late line for the first interval and a line for the next one.
     arrive("b", [("x", "2026-12-01 10:00:02.9"), ("z", "2026-12-01 10:00:03.5")])
     assert run() == [(0, "x", 3), (0, "y", 1), (3, "z", 1)]
+
+
+def test_interval_counts_append_when_interval_closes(spark):
+    base = tempfile.mkdtemp(prefix="strata-stream-")
+    schema = "value string, received_at timestamp"
+    for name, rows in [("a", [("x y", "2026-12-01 10:00:00.1")]),
+                       ("b", [("z", "2026-12-01 10:00:09.0")]),
+                       ("c", [("w", "2026-12-01 10:00:20.0")])]:
+        df = spark.createDataFrame(rows, "value string, t string").select(
+            "value", F.to_timestamp("t").alias("received_at"))
+        df.coalesce(1).write.parquet(f"{base}/src/{name}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/src/*")
+    q = sw.start_interval_word_count(stream, f"{base}/out", f"{base}/ckpt", {"availableNow": True},
+                                     delay="1 second", mode="append")
+    io.run_until_caught_up(q)
+    got = sorted((r["batch_start"].second, r["word"], r["count"])
+                 for r in sw.final_interval_counts(spark, f"{base}/out").collect())
+    assert (0, "x", 1) in got and (0, "y", 1) in got
+    assert all(second != 20 for second, _w, _c in got)
