@@ -42,12 +42,18 @@ def _number(hashes: np.ndarray) -> np.ndarray:
     return (mix(hashes) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
 
 
-def text_features(texts: pa.Array) -> Sparse:
-    """Distinct words without punctuation, and the range of each text statistic."""
+def text_features(texts: pa.Array, used: np.ndarray | None = None) -> Sparse:
+    """Distinct words without punctuation, and the range of each text statistic.
+
+    With ``used``, words whose number has no weight there are left out.
+    """
     numbers, rows = [], []
     for at, block in blocks(texts):
         words = words_of(block, ASCII_PUNCTUATION, fold_case=True)
-        pairs = np.unique(words.rows() << _FEATURE_BITS | _number(words.hashes))
+        pairs = words.rows() << _FEATURE_BITS | _number(words.hashes)
+        if used is not None:
+            pairs = pairs[used[pairs & (1 << _FEATURE_BITS) - 1] != 0]
+        pairs = np.unique(pairs)
         values = np.digitize(feature_matrix(text_counts(block)), _RANGES) + 100 * np.arange(1, len(FEATURES) + 1)
         numbers += [pairs & (1 << _FEATURE_BITS) - 1, _number(values.ravel().astype(np.uint64))]
         rows += [(pairs >> _FEATURE_BITS) + at, np.repeat(np.arange(len(block)), len(FEATURES)) + at]
@@ -91,7 +97,7 @@ class LinearView:
         return self.slope * (total[edges[1:]] - total[edges[:-1]] + self.bias) + self.shift
 
 
-def fit_logistic(x: np.ndarray, good: np.ndarray, ridge: float, steps: int = 200) -> np.ndarray:
+def fit_logistic(x: np.ndarray, good: np.ndarray, ridge: float, steps: int = 100) -> np.ndarray:
     """Weights and intercept (last) of ridge logistic regression, by accelerated descent."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float32)
     penalty = np.full(x.shape[1], ridge, np.float32)
@@ -244,7 +250,9 @@ def score_quality(
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found = shared.value.scores(text_features(part.column("text")), metadata_features(_metadata(part)))
+                used = shared.value.views and shared.value.views[0].weights
+                text_rows = text_features(part.column("text"), used)
+                found = shared.value.scores(text_rows, metadata_features(_metadata(part)))
                 columns = [pa.array(np.ascontiguousarray(c)) for c in found.T]
                 yield pa.record_batch([part.column("key"), *columns, pa.array(found[:, 0] >= min_score)], ["key", "a", "b", "c", "kept"])
 
@@ -253,6 +261,30 @@ def score_quality(
     return scored.toDF(key, "score", "text_score", "metadata_score", "kept")
 
 
+def keep_good_documents(
+    documents: DataFrame, model: QualityModel, text: str = "text",
+    metadata: Sequence[str] = METADATA, min_score: float = MIN_SCORE,
+) -> DataFrame:
+    """The rows of ``documents`` that score at least ``min_score``, all columns unchanged."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    names = documents.columns
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                fields = part.column(0).flatten()
+                used = shared.value.views and shared.value.views[0].weights
+                found = shared.value.scores(
+                    text_features(fields[names.index(text)], used),
+                    metadata_features([fields[names.index(c)] for c in metadata]),
+                )
+                yield part.filter(pa.array(found[:, 0] >= min_score))
+
+    return rows.mapInArrow(choose, rows.schema).select("row.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of both views, their combination and the verdict for every document."""
     documents = read_table(spark, tables_dir, "documents")

@@ -141,20 +141,20 @@ def find_passages(
     ids of the items found, as text. Null and empty texts have no passage.
     """
     rows = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col(f"`{text}`").alias("text"),
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
         F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_hit"),
         F.array().cast("array<bigint>").alias("spans"), F.array().cast("array<string>").alias("items"),
     )
-    schema = rows.schema
+    schema, place = rows.schema, documents.columns.index(text)
     for phrases in _phrase_passes(benchmark, item, item_text, size):
         shared = documents.sparkSession.sparkContext.broadcast(phrases)
-        rows = rows.mapInArrow(lambda batches, shared=shared: _search(batches, shared.value), schema)
+        rows = rows.mapInArrow(lambda batches, shared=shared: _search(batches, place, shared.value), schema)
     return rows.select(F.col(f"row.`{key}`").alias(key), "row", "n_words", "n_hit", "spans", "items")
 
 
-def _search(batches: Iterator[pa.RecordBatch], phrases: Phrases) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], place: int, phrases: Phrases) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, texts in blocks(batch.column("text"), SHARD_BYTES):
+        for at, texts in blocks(batch.column("row").flatten()[place], SHARD_BYTES):
             part = batch.slice(at, len(texts))
             words = words_of(texts, ASCII_PUNCTUATION, fold_case=True)
             hit, found = search_shard(words, phrases)

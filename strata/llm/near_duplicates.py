@@ -158,6 +158,18 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group: the smallest ``key``.
+
+    Documents without words all stay. Rows that repeat both key and text are
+    copies. A row without a key only goes if its group has a row with one.
+    """
+    groups = near_duplicate_groups(documents, key, text, **options)
+    first = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_first")).distinct()
+    kept = documents.join(first, documents[key].eqNullSafe(first["_first"]), "left_semi")
+    return kept.dropDuplicates([key, text])
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))

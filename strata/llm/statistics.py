@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from strata.llm.words import ASCII_SPACE, blocks, string_bytes, windows, words_of
+from strata.llm.words import ASCII_SPACE, blocks, mix, repeated, string_bytes, windows, words_of
 
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -48,18 +48,17 @@ def _block_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     out["n_words"] = words.counts
     rows, size = words.rows(), len(words.hashes)
     at, hashes = windows(words, 3)
-    order = np.lexsort((hashes, rows[at]))
-    same = (hashes[order][1:] == hashes[order][:-1]) & (rows[at][order][1:] == rows[at][order][:-1])
-    twice = np.zeros(len(at), bool)
-    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    own = mix(np.arange(len(texts), dtype=np.uint64))  # keeps equal words of different texts apart
+    twice = repeated(hashes ^ own[rows[at]])
     covered = np.zeros(size, bool)
     for step in range(3):
         covered[at[twice] + step] = True
     out["n_repeat_words"] = _per_text(covered, words.first)
-    order = np.lexsort((words.hashes, rows))
+    keys = words.hashes ^ own[rows]
+    order = np.argsort(keys)
     fresh = np.ones(size, bool)
-    fresh[1:] = (words.hashes[order][1:] != words.hashes[order][:-1]) | (rows[1:] != rows[:-1])
-    out["n_distinct_words"] = _per_text(fresh, words.first)
+    fresh[1:] = keys[order][1:] != keys[order][:-1]
+    out["n_distinct_words"] = np.bincount(rows[order[fresh]], minlength=len(texts))
     echo = np.zeros(size, bool)
     echo[1:] = (words.hashes[1:] == words.hashes[:-1]) & (rows[1:] == rows[:-1])
     out["n_echoes"] = _per_text(echo, words.first)

@@ -36,6 +36,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    same = values[order][1:] == values[order][:-1]
+    found = np.zeros(len(values), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
 class _Powers:
     """Powers of an odd base modulo 2**64 and their inverses, grown on demand."""
 
