@@ -108,11 +108,19 @@ def _store_pairs(batches: Iterator[pa.RecordBatch], folder: str, parts: int) ->
         order = np.argsort(pair[~once])
         save_array(folder, f"pairs-{part}", pair[~once][order])
         save_array(folder, f"counts-{part}", count[~once][order])
-        context = np.stack([0 * count, count, *(count == k for k in range(1, 5)), 0 * count + 1, 0 * count], 1)
-        own = np.zeros_like(context)
-        own[:, 0], own[:, -1] = count, 1
-        (word,), seen = _sums((np.concatenate([before, token]),), np.concatenate([context, own]))
-        yield _packed((word % np.uint64(parts)).astype(np.int64), parts, [word, *seen.T])
+        # What the pairs say about their first word, then about their second.
+        for own, order in ((before, slice(None)), (token, np.argsort(token, kind="stable"))):
+            word, often = own[order], count[order]
+            runs = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            total, kinds = np.add.reduceat(often, runs), np.diff(runs, append=len(word))
+            none = np.zeros_like(total)
+            if own is before:
+                some = [np.add.reduceat((often == k).astype(np.int64), runs) for k in range(1, 5)]
+                fields = [none, total, *some, kinds, none]
+            else:
+                fields = [total, *[none] * 6, kinds]
+            word = word[runs]
+            yield _packed((word % np.uint64(parts)).astype(np.int64), parts, [word, *fields])
 
 
 def _store_words(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -221,12 +229,12 @@ class NgramModel:
 def fit_ngram_model(corpus: DataFrame, text: str = "text") -> NgramModel:
     """Count all word pairs of ``corpus`` and write the model to the shared folder.
 
-    The model has ``spark.sql.shuffle.partitions`` parts, so that setting has to
-    follow the size of the corpus, as for any aggregation. Only totals, one row
+    The model has two parts for each of ``spark.sql.shuffle.partitions``, so that
+    setting has to follow the size of the corpus, as for any aggregation. Only totals, one row
     per part, reach the driver. An empty corpus gives a uniform model.
     """
     spark = corpus.sparkSession
-    folder, parts = work_path(spark, "ngram-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, parts = work_path(spark, "ngram-model"), 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = ", ".join(f"c{i} binary" for i in range(len(WORD_FIELDS) + 1))
     pairs = corpus.select(corpus[text].alias("text")).mapInArrow(
         lambda rows: _count_pairs(rows, parts), "part bigint, c0 binary, c1 binary, c2 binary"
