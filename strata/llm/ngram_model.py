@@ -98,7 +98,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.R
             yield _packed(_pair_part(before, token, parts), parts, [before, token, count])
 
 
-def _store_pairs(batches: Iterator[pa.RecordBatch], folder: str, parts: int) -> Iterator[pa.RecordBatch]:
+def _store_pairs(batches: Iterator[pa.RecordBatch], folder: str, word_parts: int) -> Iterator[pa.RecordBatch]:
     """Write the pairs of each partition and pass on what they say about single words."""
     for part, (before, token, count) in _by_part(batches, ("u8", "u8", "i8")):
         (token, before), count = _sums((token, before), count)
@@ -109,6 +109,7 @@ def _store_pairs(batches: Iterator[pa.RecordBatch], folder: str, parts: int) ->
         save_array(folder, f"pairs-{part}", pair[~once][order])
         save_array(folder, f"counts-{part}", count[~once][order])
         # What the pairs say about their first word, then about their second.
+        facts = []
         for own, order in ((before, slice(None)), (token, np.argsort(token, kind="stable"))):
             word, often = own[order], count[order]
             runs = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
@@ -119,8 +120,9 @@ def _store_pairs(batches: Iterator[pa.RecordBatch], folder: str, parts: int) ->
                 fields = [none, total, *some, kinds, none]
             else:
                 fields = [total, *[none] * 6, kinds]
-            word = word[runs]
-            yield _packed((word % np.uint64(parts)).astype(np.int64), parts, [word, *fields])
+            facts.append([word[runs], *fields])
+        word, *fields = (np.concatenate(pair) for pair in zip(*facts, strict=True))
+        yield _packed((word % np.uint64(word_parts)).astype(np.int64), word_parts, [word, *fields])
 
 
 def _store_words(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -168,6 +170,7 @@ class NgramModel:
 
     folder: str
     parts: int
+    word_parts: int
     arrays: frozenset[str]
     tokens: int
     vocabulary: int
@@ -178,7 +181,7 @@ class NgramModel:
 
     def word_fields(self, words: np.ndarray) -> dict[str, np.ndarray]:
         out = {name: np.zeros(len(words), np.int64) for name in WORD_FIELDS}
-        for part, own in self._groups((words % np.uint64(self.parts)).astype(np.int64)):
+        for part, own in self._groups((words % np.uint64(self.word_parts)).astype(np.int64)):
             if f"words-{part}" in self.arrays:
                 at, there = _find(_mapped(self.folder, f"words-{part}"), words[own])
                 found = _mapped(self.folder, f"fields-{part}")[at[there]]
@@ -229,18 +232,19 @@ class NgramModel:
 def fit_ngram_model(corpus: DataFrame, text: str = "text") -> NgramModel:
     """Count all word pairs of ``corpus`` and write the model to the shared folder.
 
-    The model has two parts for each of ``spark.sql.shuffle.partitions``, so that
-    setting has to follow the size of the corpus, as for any aggregation. Only totals, one row
+    The pairs have two parts for each of ``spark.sql.shuffle.partitions`` and the
+    words one, so that setting has to follow the size of the corpus, as for any aggregation. Only totals, one row
     per part, reach the driver. An empty corpus gives a uniform model.
     """
     spark = corpus.sparkSession
-    folder, parts = work_path(spark, "ngram-model"), 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, word_parts = work_path(spark, "ngram-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * word_parts
     columns = ", ".join(f"c{i} binary" for i in range(len(WORD_FIELDS) + 1))
     pairs = corpus.select(corpus[text].alias("text")).mapInArrow(
         lambda rows: _count_pairs(rows, parts), "part bigint, c0 binary, c1 binary, c2 binary"
     )
     words = pairs.repartition("part").sortWithinPartitions("part").mapInArrow(
-        lambda rows: _store_pairs(rows, folder, parts), f"part bigint, {columns}"
+        lambda rows: _store_pairs(rows, folder, word_parts), f"part bigint, {columns}"
     )
     reports = words.repartition("part").sortWithinPartitions("part").mapInArrow(
         lambda rows: _store_words(rows, folder), "sums array<bigint>"
@@ -250,7 +254,7 @@ def fit_ngram_model(corpus: DataFrame, text: str = "text") -> NgramModel:
     preceding = sums[len(WORD_FIELDS) + 1 :]
     word_discounts = discounts(preceding[:4])
     return NgramModel(
-        folder, parts, frozenset(saved_arrays(folder)), total["count"], total["vocabulary"], total["preceding"],
+        folder, parts, word_parts, frozenset(saved_arrays(folder)), total["count"], total["vocabulary"], total["preceding"],
         discounts([total[k] for k in ("once", "twice", "thrice", "fourth")]), word_discounts,
         float(word_discounts[[1, 2, 3, 3, 3]] @ preceding),
     )
