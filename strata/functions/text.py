@@ -20,15 +20,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_dropping_trailing(text, separator: str) -> Column:
-    """Split ``text`` on the regex ``separator`` the way a JVM ``String.split`` does.
+def _split_trimmed(text: Column, trimmed: Column, separator: str) -> Column:
+    """Tokens of ``text`` the way a JVM ``String.split`` cuts it.
 
-    Leading and inner empty tokens are kept, trailing empty tokens are dropped,
-    an empty string gives ``[""]`` and a string of separators only gives ``[]``.
-    A null text gives null.
+    ``trimmed`` is the text without its trailing separators.  Leading and inner
+    empty tokens are kept, trailing ones are dropped, an empty string gives
+    ``[""]`` and a string of separators only gives ``[]``.  Null gives null.
     """
-    text = _col(text)
-    trimmed = F.regexp_replace(text, f"(?:{separator})+$", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
@@ -38,15 +36,18 @@ def split_dropping_trailing(text, separator: str) -> Column:
 
 def space_tokens(line) -> Column:
     """Tokens of a line split on single spaces, JVM split rules."""
-    return split_dropping_trailing(line, SPACE)
+    return _split_trimmed(_col(line), F.rtrim(_col(line)), SPACE)
 
 
 def whitespace_tokens(text) -> Column:
     """Tokens of a text split on runs of whitespace, JVM split rules.
 
     A leading run yields one leading ``""`` token; trailing whitespace none.
+    The trailing run is matched from its first character only and without
+    backtracking, so long runs of whitespace take linear time.
     """
-    return split_dropping_trailing(text, WHITESPACE_RUN)
+    trimmed = F.regexp_replace(_col(text), r"(?U)(?<!\s)\s++\z", "")
+    return _split_trimmed(_col(text), trimmed, WHITESPACE_RUN)
 
 
 def nonempty_whitespace_tokens(text) -> Column:
@@ -61,7 +62,7 @@ def text_lines(text) -> Column:
     as when a file is read line by line.
     """
     text = _col(text)
-    body = F.regexp_replace(text, f"(?:{LINE_BREAK})$", "")
+    body = F.regexp_replace(text, rf"(?:{LINE_BREAK})\z", "")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
         F.split(body, LINE_BREAK)
     )

@@ -97,3 +97,27 @@ def product_measures(items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("long")).alias("quantity"),
     )
+
+
+def revenue_per_day(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Exact revenue per calendar day of the order and order status.
+
+    Items are summed per order before the join, so each order joins once.
+    """
+    per_order = items.groupBy("order_id").agg(F.sum(_money()).alias("revenue"))
+    days = orders.select("order_id", F.to_date("order_date").alias("day"), "order_status")
+    joined = per_order.join(days, "order_id").groupBy("day", "order_status")
+    return joined.agg(F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+
+
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products with the number of orders that have both.
+
+    An order's products are made distinct first; only the few products of one
+    order are paired with each other.
+    """
+    bought = items.select("order_id", "product_id").dropna().distinct()
+    a = bought.select("order_id", F.col("product_id").alias("product_a"))
+    b = bought.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "order_id").where("product_a < product_b")
+    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import cut_lineage
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -33,11 +35,13 @@ def global_row_number(
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_last() for c in order]
     ordered = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
+    # Range boundaries are drawn anew for every run of the plan, so the counts
+    # and the rows must both come from one written result.
+    tagged = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftrightunsigned("_mid", _PARTITION_SHIFT).alias("_part"),
         (F.col("_mid").bitwiseAND(F.lit((1 << _PARTITION_SHIFT) - 1)) + 1).alias("_local"),
-    )
+    ))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -53,3 +57,14 @@ def global_row_number(
         *extra,
     )
 
+
+def repeat_rows(df: DataFrame, copies: str, chunk: int = 10_000) -> DataFrame:
+    """Each row ``copies`` times, without that column; none for 0 or less.
+
+    Copies are made in chunks, so no array is longer than ``chunk`` or the
+    number of chunks.
+    """
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(chunk).cast("long")))
+    chunks = df.where(F.col(copies) > 0).withColumn("_start", start)
+    size = F.least(F.lit(chunk), F.col(copies) - F.col("_start")).cast("int")
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop(copies, "_start", "_copy")

@@ -97,3 +97,9 @@ def split_errors(predictions: DataFrame, label: str = LABEL) -> DataFrame:
 def evaluate(model, data: DataFrame, size: int, label: str = LABEL) -> DataFrame:
     """Errors of ``model`` on every split of ``data``."""
     return split_errors(model.transform(with_vector(data, size)), label)
+
+
+def residuals(model, data: DataFrame, size: int, label: str = LABEL) -> DataFrame:
+    """``data`` with the model's ``prediction`` and ``residual``, actual minus predicted."""
+    predicted = model.transform(with_vector(data, size)).drop("vec")
+    return predicted.withColumn("residual", F.col(label) - F.col("prediction"))

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.ranking import global_row_number
+from strata.operators.ranking import global_row_number, repeat_rows
 
 _SCALE = 1_000_000
 
@@ -82,11 +82,13 @@ def _overlap(start: int, stop: int):
 
 def _expand(df: DataFrame, columns: Sequence[str], test: str, extra: Sequence = ()) -> DataFrame:
     """One row per copy: ``test`` copies labelled test, the rest train."""
-    roles = F.concat(
-        F.array_repeat(F.lit("test"), F.col(test).cast("int")),
-        F.array_repeat(F.lit("train"), (F.col("_copies") - F.col(test)).cast("int")),
+    counts = F.array(
+        F.struct(F.lit("test").alias("role"), F.col(test).cast("long").alias("n")),
+        F.struct(F.lit("train").alias("role"), (F.col("_copies") - F.col(test)).cast("long").alias("n")),
     )
-    return df.select(*extra, *columns, F.explode(roles).alias("role"))
+    roles = df.select(*extra, *columns, F.explode(counts).alias("_r"))
+    named = [c for c in roles.columns if c != "_r"]
+    return repeat_rows(roles.select(*named, F.col("_r.role").alias("role"), F.col("_r.n").alias("_n")), "_n")
 
 
 def holdout_per_key(

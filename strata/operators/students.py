@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.ranking import global_row_number
+from strata.operators.ranking import global_row_number, repeat_rows
 from strata.session import cut_lineage
 
 STUDENT_COLUMNS = ["id", "first_name", "last_name", "birth_date", "course_ids", "gpa"]
@@ -96,10 +96,8 @@ def insert_unique(
         "row", "copies", (F.col("row") == F.col("kept")).alias("is_kept")
     )
     kept = marked.filter("is_kept").select("row.*")
-    duplicates = marked.select(
-        F.explode(F.array_repeat("row", (F.col("copies") - F.col("is_kept").cast("long")).cast("int")))
-        .alias("row")
-    ).select("row.*")
+    spare = marked.select("row", (F.col("copies") - F.col("is_kept").cast("long")).alias("_spare"))
+    duplicates = repeat_rows(spare, "_spare").select("row.*")
 
     rejected = (
         rows.filter(F.col(key).isNull()).withColumn("reason", F.lit("null key"))

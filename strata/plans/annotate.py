@@ -127,6 +127,15 @@ def chunk_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.chunks(an.entity_matches(tokens, names(spark, tables_dir)))
 
 
+def entity_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every entity that the corpus names, with its mentions and documents."""
+    spans = chunk_entities(spark, tables_dir).groupBy(F.col("result").alias("entity"), "label", "path")
+    per_document = spans.agg(F.count("*").alias("n"))
+    return per_document.groupBy("entity", "label").agg(
+        F.sum("n").alias("mentions"), F.count("*").alias("documents")
+    )
+
+
 def run_annotation(docs: DataFrame, name_list: DataFrame, out_dir: str | None = None) -> dict:
     """Fit and apply the stages in order over documents ``(path, text)``.
 

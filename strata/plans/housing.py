@@ -63,6 +63,14 @@ def price_linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.evaluate(model, data, size)
 
 
+def linear_model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each training price lies from the fitted least squares price."""
+    data, size, _names = _split(spark, tables_dir)
+    train = data.filter(F.col("split") == "train")
+    fitted = rg.residuals(rg.fit_linear(train, size), train, size)
+    return fitted.select("features", rg.LABEL, "prediction", "residual")
+
+
 def price_forest_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random forest fitted on train; errors on both splits."""
     data, size, _names = _split(spark, tables_dir)

@@ -274,6 +274,31 @@ GROUP BY c.customer_city
 """
 
 
+def revenue_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per order day and status, the time view of the shop export."""
+    return order_items.revenue_per_day(_items(spark, tables_dir), _orders(spark, tables_dir))
+
+
+REVENUE_PER_DAY_SQL = """
+SELECT CAST(order_date AS DATE) AS day, order_status,
+       CAST(sum(CAST(total_price AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS revenue
+FROM order_lines JOIN shop_orders USING (order_id)
+GROUP BY ALL
+"""
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products are ordered together, and in how many orders."""
+    return order_items.products_bought_together(_items(spark, tables_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(DISTINCT a.order_id) AS orders
+FROM order_lines a JOIN order_lines b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY ALL
+"""
+
+
 def run_order_item_report(
     spark: SparkSession, lines_path: str, out_dir: str, on_error: str = records.FAIL
 ) -> DataFrame:

@@ -221,15 +221,26 @@ def decode_tweets(messages: DataFrame) -> DataFrame:
     Keeps ``partition`` and ``offset``; ``id`` long, ``user`` and ``text``
     strings, ``retweets`` int, each null when missing or of the wrong form;
     ``date`` a UTC instant (PDT = UTC-7, PST = UTC-8), null when unparseable.
-    A value that is not one JSON object decodes to nulls throughout.
+    A value that is not exactly one JSON object decodes to nulls throughout,
+    and a field that holds an object or array is null.
     """
-    payload = F.from_json(F.col("value").cast("string"), TWEET_PAYLOAD_SCHEMA)
-    return messages.select("partition", "offset", payload.alias("p")).select(
+    value = F.col("value").cast("string")
+    # As the only element of an array, the value must be complete and alone.
+    alone = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")) == 1
+    payload = F.when(alone, F.from_json(value, TWEET_PAYLOAD_SCHEMA))
+    parsed = F.try_parse_json("json")
+
+    def text(field: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
+        nested = F.col(f"p.{field}").rlike(r"^[\[{]") & kind.rlike("^(OBJECT|ARRAY)")
+        return F.when(~F.coalesce(nested, F.lit(False)), F.col(f"p.{field}"))
+
+    return messages.select("partition", "offset", value.alias("json"), payload.alias("p")).select(
         "partition",
         "offset",
         F.col("p.id").try_cast("long").alias("id"),
-        F.col("p.user").alias("user"),
-        F.col("p.text").alias("text"),
+        text("user").alias("user"),
+        text("text").alias("text"),
         F.col("p.retweets").try_cast("int").alias("retweets"),
         parse_tweet_date(F.col("p.date")).alias("date"),
     )

@@ -4,9 +4,10 @@ Sources: a socket of text lines, a message topic, or a folder of files that
 arrive over time.  Any Parquet table folder can be replayed as a file stream,
 which is how the jobs run without a live feed.
 
-Sinks write each micro-batch below ``<out>/batch_id=<n>`` with overwrite, so a
-micro-batch that is replayed after a failure rewrites its own folder instead
-of adding a second copy.  Together with the query checkpoint this gives
+Sinks write each micro-batch below ``<out>/stream=<id>/batch_id=<n>`` with
+overwrite, so a micro-batch that is replayed after a failure rewrites its own
+folder instead of adding a second copy.  The id belongs to the checkpoint: a
+stream with a new checkpoint adds to the output and replaces nothing.  Together with the query checkpoint this gives
 exactly-once results in the sink.
 """
 
@@ -20,18 +21,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+STREAM = "stream"
+_QUERY_ID = "sql.streaming.queryId"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 # --------------------------------------------------------------------------- sources
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Replay the Parquet table ``<tables_dir>/<name>.parquet`` as a file stream."""
-    schema = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Replay the Parquet table ``<tables_dir>/<name>.parquet`` as a file stream.
+
+    The table may be one file or a folder of part files.
+    """
+    table = os.path.join(tables_dir, f"{name}.parquet")
+    schema = spark.read.parquet(table).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    fs, path = _hadoop_path(spark, table)
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
@@ -70,15 +86,29 @@ def topic_stream(spark: SparkSession, servers: str, topic: str, starting: str =
 # --------------------------------------------------------------------------- sinks
 
 
-def batch_writer(out_dir: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to its own folder."""
+def batch_writer(
+    out_dir: str, partition_by: Sequence[str] = (), snapshots: bool = False
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch to its own folder.
+
+    With ``snapshots``, every batch replaces all before it: the writer then
+    removes the snapshots that it wrote itself, but for the last two.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out_dir, f"{BATCH}={batch_id}")
+        spark = batch.sparkSession
+        stream = spark.sparkContext.getLocalProperty(_QUERY_ID) or "batch"
+        target = os.path.join(out_dir, f"{STREAM}={stream}", f"{BATCH}={batch_id}")
         writer = batch.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if snapshots and target not in written:
+            written.append(target)
+            while len(written) > 2:
+                fs, path = _hadoop_path(spark, written.pop(0))
+                fs.delete(path, True)
 
     return write
 
@@ -107,39 +137,35 @@ def console(rows: int = 20) -> Callable[[DataFrame, int], None]:
     return show
 
 
-def _batch_ids(spark: SparkSession, out_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH}="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+def _batches(spark: SparkSession, out_dir: str) -> list[str]:
+    """Folders of all complete micro-batches, in the order they were written."""
+    fs, path = _hadoop_path(spark, out_dir)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"{STREAM}=*/{BATCH}=*/_SUCCESS")
+    found = []
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath().getParent()
+        found.append((status.getModificationTime(), int(folder.getName().split("=", 1)[1]), folder.toString()))
+    return [folder for _, _, folder in sorted(found)]
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """The last complete-mode snapshot written by :func:`batch_writer`."""
-    ids = _batch_ids(spark, out_dir)
-    if not ids:
+    folders = _batches(spark, out_dir)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(out_dir, f"{BATCH}={ids[-1]}"))
+    return spark.read.schema(schema).parquet(folders[-1])
 
 
 def all_batches(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """Every micro-batch written by :func:`batch_writer`, with its ``batch_id``."""
-    ids = _batch_ids(spark, out_dir)
-    if not ids:
+    folders = _batches(spark, out_dir)
+    if not folders:
         return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(0).cast("int"))
-    paths = [os.path.join(out_dir, f"{BATCH}={i}") for i in ids]
     full = schema
     if BATCH not in schema.fieldNames():
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.IntegerType())])
-    return spark.read.schema(full).option("basePath", out_dir).parquet(*paths)
+    full = T.StructType(list(full.fields) + [T.StructField(STREAM, T.StringType())])
+    return spark.read.schema(full).option("basePath", out_dir).parquet(*folders).drop(STREAM)
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:

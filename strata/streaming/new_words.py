@@ -2,10 +2,9 @@
 
 The filter is built (or loaded) once before the stream starts and stored as a
 Parquet bit table, so every micro-batch probes the stored table instead of
-rebuilding it.  Token counts per interval are a stateful aggregate with a
-watermark (update mode); each micro-batch probes only the keys it updated and
-writes the rejected ones to its own folder, so a replayed micro-batch
-overwrites itself.  The final view keeps the last count of every key.
+rebuilding it.  Each micro-batch counts its own tokens per interval, probes
+them and writes the rejected ones to its own folder, so a replayed micro-batch
+overwrites itself.  The final view adds the counts up, however late a line came.
 """
 
 from __future__ import annotations
@@ -19,14 +18,14 @@ from strata.plans.bloom import corpus_filter
 from strata.plans.corpus import corpus
 from strata.session import work_path
 from strata.streaming import io
-from strata.streaming.words import BATCH_COUNT_SCHEMA
+from strata.streaming.words import final_interval_counts
 
 
 def interval_token_counts(
-    lines: DataFrame, interval: str = "3 seconds", delay: str = "10 minutes"
+    lines: DataFrame, interval: str = "3 seconds"
 ) -> DataFrame:
     """Non-empty whitespace tokens counted per arrival interval."""
-    tokens = lines.withWatermark("received_at", delay).select(
+    tokens = lines.select(
         F.window("received_at", interval).alias("interval"),
         F.explode(nonempty_whitespace_tokens(F.col("value"))).alias("word"),
     )
@@ -36,20 +35,23 @@ def interval_token_counts(
 
 def start_new_words(
     lines: DataFrame, bloom_filter: bloom.BloomFilter, out_dir: str, checkpoint: str,
-    trigger: dict | None = None, interval: str = "3 seconds", delay: str = "10 minutes",
+    trigger: dict | None = None, interval: str = "3 seconds",
 ):
     """Start the stream; writes ``(batch_start, word, count)`` of rejected tokens."""
     trigger = trigger or {"processingTime": interval}
     write = io.batch_writer(out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        answers = bloom.probe(bloom_filter, batch.select("word"))
-        rejected = batch.join(answers, "word").filter(~F.col("might_contain"))
-        write(rejected.select("batch_start", "word", "count"), batch_id)
+        counts = interval_token_counts(batch, interval).persist()
+        try:
+            answers = bloom.probe(bloom_filter, counts.select("word"))
+            rejected = counts.join(answers, "word").filter(~F.col("might_contain"))
+            write(rejected.select("batch_start", "word", "count"), batch_id)
+        finally:
+            counts.unpersist()
 
     return (
-        interval_token_counts(lines, interval, delay).writeStream.outputMode("update")
-        .foreachBatch(sink)
+        lines.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -57,7 +59,8 @@ def start_new_words(
 
 
 def final_new_words(spark: SparkSession, out_dir: str) -> DataFrame:
-    return io.latest_per_key(io.all_batches(spark, out_dir, BATCH_COUNT_SCHEMA), ["batch_start", "word"])
+    """Rejected tokens of every interval over all micro-batches."""
+    return final_interval_counts(spark, out_dir)
 
 
 def stream_words_not_in_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def _start_complete(counts: DataFrame, out_dir: str, checkpoint: str, trigger: d
     trigger = trigger or {"processingTime": "10 seconds"}
     return (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(io.batch_writer(out_dir))
+        .foreachBatch(io.batch_writer(out_dir, snapshots=True))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

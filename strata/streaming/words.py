@@ -5,8 +5,9 @@
   restart continues the counts.
 * Per-interval counts: lines are grouped into fixed intervals of their
   arrival time ``received_at`` (3 s by default, aligned to the epoch), and
-  counts restart with every interval.  A watermark bounds the state: an
-  interval is final once arrivals have moved past it by the allowed delay.
+  counts restart with every interval.  Each micro-batch writes the counts of
+  its own lines, and the final view adds them up: no state is kept, and a line
+  counts however late it comes.
 
 Lines are ``value`` strings split on single spaces with the JVM split rules.
 """
@@ -39,9 +40,9 @@ def running_counts(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def interval_counts(lines: DataFrame, interval: str = "3 seconds", delay: str = "10 minutes") -> DataFrame:
+def interval_counts(lines: DataFrame, interval: str = "3 seconds") -> DataFrame:
     """Token counts per fixed arrival-time interval ``[t, t + interval)``."""
-    tokens = lines.withWatermark("received_at", delay).select(
+    tokens = lines.select(
         F.window("received_at", interval).alias("interval"),
         F.explode(space_tokens(F.col("value"))).alias("word"),
     )
@@ -56,7 +57,7 @@ def start_running_word_count(
     trigger = trigger or {"processingTime": "5 seconds"}
     return (
         running_counts(lines).writeStream.outputMode("complete")
-        .foreachBatch(io.batch_writer(out_dir))
+        .foreachBatch(io.batch_writer(out_dir, snapshots=True))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -69,25 +70,24 @@ def start_interval_word_count(
 ):
     """Start the per-interval count.
 
-    In ``update`` mode each trigger writes the intervals it changed; in
+    In ``update`` mode each trigger writes the counts of the lines it read.  In
     ``append`` mode an interval is written once, when the watermark (latest
-    arrival minus ``delay``) has passed its end.
+    arrival minus ``delay``) has passed its end; lines that come later than
+    that are left out.
     """
     trigger = trigger or {"processingTime": interval}
-    return (
-        interval_counts(lines, interval, delay).writeStream.outputMode(mode)
-        .foreachBatch(io.batch_writer(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    write = io.batch_writer(out_dir)
+    if mode == "append":
+        stream = interval_counts(lines.withWatermark("received_at", delay), interval).writeStream.foreachBatch(write)
+    else:
+        stream = lines.writeStream.foreachBatch(lambda batch, n: write(interval_counts(batch, interval), n))
+    return stream.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def final_interval_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The last count written for every (interval, word)."""
-    return io.latest_per_key(
-        io.all_batches(spark, out_dir, BATCH_COUNT_SCHEMA), ["batch_start", "word"]
-    )
+    """The count of every (interval, word) over all micro-batches."""
+    parts = io.all_batches(spark, out_dir, BATCH_COUNT_SCHEMA)
+    return parts.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
 
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
