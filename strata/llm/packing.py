@@ -11,8 +11,11 @@ one length are then dealt to the planned places by their running number.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator, Mapping
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,50 +28,71 @@ from strata.session import cut_lineage, read_table
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 #: Distinct words whose ids a task keeps at hand.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 
 # --------------------------------------------------------------------------- tokens
 
 
+#: White space beside a space, or a space at either end: tokens may reach across it.
+_JOINED = re.compile(r" (?:(?=\s|\Z)|(?<=\s ))")
+_BREAK = "\n"
+
+
 class WordCache(dict):
-    """Token ids (little-endian uint32 bytes) of text parts that repeat."""
+    """Token ids (little-endian uint32 bytes) of words that follow a space.
+
+    A byte-level tokenizer never merges across a single space between visible
+    characters, so a text can be cut there and its frequent words be encoded
+    once. The first words met fill the cache; frequent ones are among them.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.passing: dict[str, bytes] = {}  # words of the texts at hand that found no room
+        (self.line_break,) = self.tokenizer.encode(_BREAK, add_special_tokens=False).ids
+
+    def __missing__(self, word: str) -> bytes:
+        return self.passing[word]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of single words, many at a time with line breaks between them."""
+        plain = [w for w in words if len(w.split()) == 1]
+        found = {}
+        for at in range(0, len(plain), 200):
+            some = plain[at : at + 200]
+            line = self.tokenizer.encode_batch_fast([_BREAK.join(" " + w for w in some)], add_special_tokens=False)
+            ids = np.array(line[0].ids, "<u4")
+            cuts = np.flatnonzero(ids == self.line_break)
+            if len(cuts) == len(some) - 1:
+                data, edges = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
+                found |= {w: data[4 * a + 4 : 4 * b] for w, a, b in zip(some, edges, edges[1:], strict=False)}
+        others = [w for w in words if w not in found]
+        return found | dict(zip(others, self._encode([" " + w for w in others]), strict=True))
+
     def ids(self, texts: list[str]) -> list[bytes]:
-        """Token ids of whole texts.
-
-        A byte-level tokenizer never merges across a space between two visible
-        characters, so a text can be cut there and each distinct part encoded
-        once. Texts with other runs of white space are encoded whole.
-        """
-        parts = [_cut(text) for text in texts]
-        new = list({p for own in parts if own for p in own} - self.keys())
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list({p for own in parts if own for p in own})
-        self.update(zip(new, self._encode(new), strict=True))
-        whole = iter(self._encode([t for t, own in zip(texts, parts, strict=True) if own is None]))
-        return [next(whole) if own is None else b"".join(map(self.__getitem__, own)) for own in parts]
-
-
-def _cut(text: str) -> list[str] | None:
-    """``text`` before each of its spaces, or None where that could change its tokens."""
-    first, *rest = text.split(" ")
-    if not first or not all(rest) or any(not (p[0] > " " and p[-1] > " ") for p in (first, *rest)):
-        return None
-    if not text.isascii() and any(p[0].isspace() or p[-1].isspace() for p in (first, *rest)):
-        return None
-    return [first, *(" " + p for p in rest)]
+        """Token ids of whole texts."""
+        parts = [None if text[:1] == " " or _JOINED.search(text) else text.split(" ") for text in texts]
+        words = set().union(*(own[1:] for own in parts if own))
+        new = self._encode_words([w for w in words if w not in self])
+        room = max(0, CACHED_WORDS - len(self))
+        self.update(islice(new.items(), room))
+        self.passing = new
+        heads = iter(self._encode([own[0] if own else text for own, text in zip(parts, texts, strict=True)]))
+        return [next(heads) + b"".join(map(self.__getitem__, own[1:] if own else ())) for own in parts]
+
+
+@cache
+def word_cache(tokenizer_file: str) -> WordCache:
+    """One cache for all tasks of a worker process."""
+    return WordCache(tokenizer_file)
 
 
 def token_pieces(
@@ -84,14 +108,14 @@ def token_pieces(
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, chunk = WordCache(tokenizer_file), TaskContext.get().partitionId()
+        known, chunk = word_cache(tokenizer_file), TaskContext.get().partitionId()
         made = np.zeros(size + 1, np.int64)
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows: list[tuple] = []
-                for i, ids in enumerate(cache.ids([t or "" for t in part.column(1).to_pylist()])):
+                for i, ids in enumerate(known.ids([t or "" for t in part.column(1).to_pylist()])):
                     ids += end
                     total, start, piece = len(ids) // 4, 0, 0
                     while start < total:
