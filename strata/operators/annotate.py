@@ -3,14 +3,12 @@
 Offsets are 0-based code-point positions in the cleaned text, ``end``
 inclusive.  Every stage is a DataFrame job:
 
-* The cleaned documents are hash-partitioned by ``path`` once.  A document is
-  then cut into *pieces* that cover it exactly (tokens and single spaces), and
-  one window per document turns piece lengths into offsets.  The windows are
-  partitioned by ``path``, so they reuse that partitioning: pieces and tokens
-  are never shuffled to compute offsets.
-* Spelling candidates come from an equi-join on deletion variants (at most
-  two deletions on either side), never from pairing vocabularies; only the
-  candidate pairs are scored by the exact edit distance.
+* A document is first cut into sentences. One window over its sentence rows
+  gives their offsets and first token numbers; tokens are then located inside
+  their own sentence, so a large document spreads over many tasks.
+* Spelling candidates come from an equi-join on deletion variants, first with
+  one deletion on either side, then, for words still without a correction,
+  with two. Only the candidate pairs are compared.
 * Word vectors are sparse random projections of context counts, built with
   aggregates only (no model collected to one place).
 * Entity tags come from an equi-join of token n-grams with the tokenized name
@@ -20,7 +18,6 @@ inclusive.  Every stage is a DataFrame job:
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,31 +74,37 @@ def split_sentences(cleaned: DataFrame) -> DataFrame:
 def tokenize(cleaned: DataFrame) -> DataFrame:
     """``path, sentence, token, begin, end, result`` of every token.
 
-    The text is cut into pieces covering it exactly; a running sum of piece
-    lengths gives offsets, a running count of sentence-ending spaces the
-    sentence, and a running count of non-space pieces the token index.
+    ``token`` numbers the tokens of a document. A sentence is cut into pieces
+    covering it exactly; running sums over them give offsets and numbers,
+    counted on from where the sentence starts in the document. The result is
+    partitioned by path and sentence.
     """
-    pieces = cleaned.select(
-        "path", F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(PIECE), 0)).alias("pos", "piece")
+    parts = F.when(F.col("text") != "", F.split(F.col("text"), SENTENCE_BREAK))
+    sentences = cleaned.select("path", F.posexplode(parts).alias("sentence", "stext")).select(
+        "path", "sentence", F.length("stext").alias("size"),
+        F.regexp_extract_all(F.col("stext"), F.lit(PIECE), 0).alias("pieces"),
     )
-    order = Window.partitionBy("path").orderBy("pos")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    is_space = F.col("piece") == " "
-    ends_sentence = is_space & F.lag("piece").over(order).isin(*SENTENCE_MARKS)
-    begin = F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0))
+    earlier = Window.partitionBy("path").orderBy("sentence").rowsBetween(Window.unboundedPreceding, -1)
+    started = sentences.select(
+        "path", "sentence", "pieces",
+        F.coalesce(F.sum(F.col("size") + 1).over(earlier), F.lit(0)).alias("start"),
+        F.coalesce(F.sum(F.size(F.array_remove("pieces", " "))).over(earlier), F.lit(0)).alias("first"),
+    )
+    pieces = started.repartition("path", "sentence").select(
+        "path", "sentence", "start", "first", F.posexplode("pieces").alias("pos", "piece")
+    )
+    upto = Window.partitionBy("path", "sentence").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     located = pieces.select(
-        "path", "piece", is_space.alias("_space"),
-        begin.alias("begin"),
-        F.sum(ends_sentence.cast("int")).over(upto).alias("sentence"),
-        (F.sum((~is_space).cast("int")).over(upto) - 1).alias("token"),
+        "path", "sentence", "piece",
+        (F.col("start") + F.sum(F.length("piece")).over(upto)).alias("stop"),
+        (F.col("first") + F.sum((F.col("piece") != " ").cast("int")).over(upto) - 1).alias("token"),
     )
-    return located.filter(~F.col("_space")).select(
+    return located.filter(F.col("piece") != " ").select(
         "path",
-        F.col("sentence").cast("int").alias("sentence"),
+        "sentence",
         F.col("token").cast("int").alias("token"),
-        F.col("begin").cast("int").alias("begin"),
-        (F.col("begin") + F.length("piece") - 1).cast("int").alias("end"),
+        (F.col("stop") - F.length("piece")).cast("int").alias("begin"),
+        (F.col("stop") - 1).cast("int").alias("end"),
         F.col("piece").alias("result"),
     )
 
@@ -115,19 +118,20 @@ def phrase_tokens(phrase: Column) -> Column:
 # --------------------------------------------------------------------------- spelling
 
 
-def _deletions(word: Column) -> Column:
-    """The word and every string made from it by deleting one or two characters."""
+def _deletions(word: Column, most: int) -> Column:
+    """The word and every string made from it by deleting up to ``most`` (1 or 2) characters."""
     n = F.length(word)
     idx = F.sequence(F.lit(1), n)
     one = F.lit(1)
-    del_one = F.transform(idx, lambda i: F.concat(_substr(word, one, i - 1), _substr(word, i + 1, n - i)))
-    del_two = F.flatten(F.transform(idx, lambda i: F.transform(
-        F.filter(idx, lambda j: j > i),
-        lambda j: F.concat(
-            _substr(word, one, i - 1), _substr(word, i + 1, j - i - 1), _substr(word, j + 1, n - j)
-        ),
-    )))
-    return F.array_distinct(F.concat(F.array(word), del_one, del_two))
+    found = [F.array(word), F.transform(idx, lambda i: F.concat(_substr(word, one, i - 1), _substr(word, i + 1, n - i)))]
+    if most == 2:
+        found.append(F.flatten(F.transform(idx, lambda i: F.transform(
+            F.filter(idx, lambda j: j > i),
+            lambda j: F.concat(
+                _substr(word, one, i - 1), _substr(word, i + 1, j - i - 1), _substr(word, j + 1, n - j)
+            ),
+        ))))
+    return F.array_distinct(F.concat(*found))
 
 
 def _substr(word: Column, start: Column, length: Column) -> Column:
@@ -135,31 +139,47 @@ def _substr(word: Column, start: Column, length: Column) -> Column:
     return F.when(length <= 0, F.lit("")).otherwise(word.substr(start, length))
 
 
-def osa_distance(a: str, b: str) -> int:
-    """Edit distance counting insertion, deletion, substitution and the swap of
-    two adjacent characters as one edit (optimal string alignment)."""
-    rows, cols = len(a) + 1, len(b) + 1
-    d = [[0] * cols for _ in range(rows)]
-    for i in range(rows):
-        d[i][0] = i
-    for j in range(cols):
-        d[0][j] = j
-    for i in range(1, rows):
-        for j in range(1, cols):
-            cost = 0 if a[i - 1] == b[j - 1] else 1
-            d[i][j] = min(d[i - 1][j] + 1, d[i][j - 1] + 1, d[i - 1][j - 1] + cost)
-            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
-                d[i][j] = min(d[i][j], d[i - 2][j - 2] + 1)
-    return d[-1][-1]
+def _swaps(word: Column) -> Column:
+    """Every string made from the word by swapping two adjacent characters."""
+    n = F.length(word)
+    swapped = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.concat(
+        _substr(word, F.lit(1), i - 1), word.substr(i + 1, F.lit(1)), word.substr(i, F.lit(1)),
+        _substr(word, i + 2, n - i - 1),
+    ))
+    return F.when(n > 1, swapped).otherwise(F.array().cast("array<string>"))
 
 
-def _osa_batch(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([osa_distance(x, y) for x, y in zip(a, b)], dtype="int32")
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether ``edits`` (1 or 2) insertions, deletions, substitutions or swaps of
+    adjacent characters turn ``a`` into ``b``.
 
+    ``levenshtein`` counts a swap as two edits. Pairs that need a swap are found
+    by making it: on one side, with at most one more edit, or on both.
+    """
+    plain = F.levenshtein(a, b)
+    if edits == 1:
+        return (plain <= 1) | ((plain == 2) & F.array_contains(_swaps(a), b))
+    one_swap = F.exists(_swaps(a), lambda s: F.levenshtein(s, b) <= 1) | F.exists(
+        _swaps(b), lambda s: F.levenshtein(s, a) <= 1
+    )
+    return (plain <= 2) | ((plain <= 4) & (one_swap | F.arrays_overlap(_swaps(a), _swaps(b))))
 
-def _osa(a: Column, b: Column) -> Column:
-    """Arrow-batched edit distance of candidate pairs."""
-    return F.pandas_udf(_osa_batch, "int")(a, b)
+
+def _nearest(forms: DataFrame, words: DataFrame, edits: int) -> DataFrame:
+    """``lower, correction, distance``: the most frequent of ``words`` within
+    ``edits`` of each form, for forms that have one."""
+    form_keys = forms.select("lower", F.explode(_deletions(F.col("lower"), edits)).alias("key"))
+    word_keys = words.select("word", "freq", F.explode(_deletions(F.col("word"), edits)).alias("key"))
+    pairs = (
+        form_keys.join(word_keys, "key")
+        .filter(F.abs(F.length("lower") - F.length("word")) <= edits)
+        .select("lower", "word", "freq")
+        .distinct()
+    )
+    best = pairs.filter(within_edits(F.col("lower"), F.col("word"), edits)).groupBy("lower").agg(
+        F.min(F.struct((-F.col("freq")).alias("neg_freq"), "word")).alias("best")
+    )
+    return best.select("lower", F.col("best.word").alias("correction"), F.lit(edits).alias("distance"))
 
 
 def spelling_dictionary(tokens: DataFrame, min_count: int = 5) -> DataFrame:
@@ -196,97 +216,64 @@ def correct_spelling(tokens: DataFrame, dictionary: DataFrame, min_length: int =
     word_longest = dictionary.agg(F.max(F.length("word"))).first()[0] or 0
     forms = forms.filter(F.length("lower") <= word_longest + 2)
     words = dictionary.filter(F.length("word") <= form_longest + 2)
-    form_keys = forms.select("lower", F.explode(_deletions(F.col("lower"))).alias("key"))
-    word_keys = words.select("word", "freq", F.explode(_deletions(F.col("word"))).alias("key"))
-    pairs = (
-        form_keys.join(word_keys, "key")
-        .filter(F.abs(F.length("lower") - F.length("word")) <= 2)
-        .select("lower", "word", "freq")
-        .distinct()
-    )
-    scored = pairs.withColumn("distance", _osa(F.col("lower"), F.col("word"))).filter("distance <= 2")
-    best = scored.groupBy("lower").agg(
-        F.min(F.struct("distance", (-F.col("freq")).alias("neg_freq"), "word")).alias("best")
-    )
-    return unknown.join(best, "lower", "left").select(
-        "token",
-        F.col("best.word").alias("correction"),
-        F.col("best.distance").cast("int").alias("distance"),
-    )
-
+    near = cut_lineage(_nearest(forms, words, 1))
+    far = _nearest(forms.join(near, "lower", "left_anti"), words, 2)
+    return unknown.join(near.unionByName(far), "lower", "left").select("token", "correction", "distance")
 
-def apply_corrections(
-    tokens: DataFrame, corrections: DataFrame, broadcast_rows: int = 1_000_000
-) -> DataFrame:
-    """Tokens with ``corrected`` text (the correction where one exists).
 
-    The corrections table (one row per distinct misspelling) is broadcast when
-    its row count is at most ``broadcast_rows``, which keeps the tokens in
-    their per-document partitioning; a larger table is joined by a shuffle.
-    """
+def apply_corrections(tokens: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Tokens with ``corrected`` text (the correction where one exists)."""
     fixes = corrections.filter(F.col("correction").isNotNull()).select(
         F.col("token").alias("result"), "correction"
     )
-    if fixes.count() <= broadcast_rows:
-        fixes = F.broadcast(fixes)
     return tokens.join(fixes, "result", "left").withColumn(
         "corrected", F.coalesce(F.col("correction"), F.col("result"))
     ).drop("correction")
 
 
-def fit_word_vectors(
-    corrected: DataFrame, min_count: int = 5, window: int = 2, nonzeros: int = 4, seed: int = 11
-) -> DataFrame:
-    """``word, vector`` (``VECTOR_SIZE`` floats, unit length) for frequent words.
+def fit_word_vectors(corrected: DataFrame, window: int = 2, nonzeros: int = 4, seed: int = 11) -> DataFrame:
+    """``word, vector`` (``VECTOR_SIZE`` floats, unit length) for every word with a context.
 
     A word's vector is its context-count profile (words up to ``window``
     tokens away in the same sentence) under a sparse random projection: each
     context occurrence adds one to ``nonzeros`` hashed dimensions with hashed
-    signs.  The sums are aggregates with a map-side partial step, so the
-    vocabulary is never gathered in one place and a frequent word is folded
-    before the shuffle; no per-word group exceeds ``VECTOR_SIZE`` rows.  Words
-    seen fewer than ``min_count`` times get no vector.
+    signs.  Pairs of word and context are counted first, so each distinct pair
+    is hashed once.  All sums have a map-side partial step: the vocabulary is
+    never gathered in one place, and no group exceeds ``VECTOR_SIZE`` rows.
     """
-    order = Window.partitionBy("path").orderBy("token")
-    near = []
-    for d in range(1, window + 1):
-        for shift in (F.lead, F.lag):
-            same = shift("sentence", d).over(order) == F.col("sentence")
-            near.append(F.when(same, shift("corrected", d).over(order)))
+    order = Window.partitionBy("path", "sentence").orderBy("token")
+    near = [shift("corrected", d).over(order) for d in range(1, window + 1) for shift in (F.lead, F.lag)]
     around = corrected.select(F.col("corrected").alias("word"), F.array(*near).alias("near"))
-    pairs = around.select(
-        "word", F.explode(F.filter("near", lambda c: c.isNotNull())).alias("context")
+    pairs = (
+        around.select("word", F.explode("near").alias("context"))
+        .filter(F.col("context").isNotNull())
+        .groupBy("word", "context").agg(F.count(F.lit(1)).alias("often"))
     )
     hashed = [
         F.struct(
             F.pmod(F.xxhash64(F.lit(seed), F.col("context"), F.lit(i)), F.lit(VECTOR_SIZE))
             .cast("int").alias("dim"),
             (F.lit(1) - F.pmod(F.xxhash64(F.lit(seed + 1), F.col("context"), F.lit(i)), F.lit(2)) * 2)
-            .cast("double").alias("value"),
+            .cast("double").alias("sign"),
         )
         for i in range(nonzeros)
     ]
-    spread = pairs.select("word", F.explode(F.array(*hashed)).alias("p")).select(
-        "word", "p.dim", "p.value"
+    spread = pairs.select("word", "often", F.explode(F.array(*hashed)).alias("p")).select(
+        "word", "p.dim", (F.col("p.sign") * F.col("often")).alias("value")
     )
     per_dim = spread.groupBy("word", "dim").agg(F.sum("value").alias("value"))
-    frequent = (
-        corrected.groupBy(F.col("corrected").alias("word")).agg(F.count(F.lit(1)).alias("freq"))
-        .filter(F.col("freq") >= min_count).select("word")
-    )
     profile = per_dim.groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.struct("dim", "value"))).alias("m"),
         F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"),
     )
     scale = F.when(F.col("norm") > 0, F.lit(1.0) / F.col("norm")).otherwise(F.lit(0.0))
-    dense = profile.select(
+    return profile.select(
         "word",
         F.transform(
             F.sequence(F.lit(0), F.lit(VECTOR_SIZE - 1)),
             lambda j: (F.coalesce(F.try_element_at("m", j), F.lit(0.0)) * scale).cast("float"),
         ).alias("vector"),
     )
-    return dense.join(frequent, "word", "left_semi")
 
 
 def embed_tokens(corrected: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -311,11 +298,11 @@ def name_table(names: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(tokens: DataFrame, names: DataFrame, longest: int, small_names: bool) -> DataFrame:
+def _candidates(tokens: DataFrame, names: DataFrame, longest: int) -> DataFrame:
     """Longest name match starting at each token: ``path, sentence, token, size,
     label, begin, end, result``."""
-    order = Window.partitionBy("path").orderBy("token")
-    cols = ["result", "sentence", "begin", "end"]
+    order = Window.partitionBy("path", "sentence").orderBy("token")
+    cols = ["result", "begin", "end"]
     ahead = tokens.select(
         "path", "sentence", "token", "begin", "end", "result",
         *[F.lead(c, j).over(order).alias(f"{c}_{j}") for j in range(1, longest) for c in cols],
@@ -332,10 +319,7 @@ def _candidates(tokens: DataFrame, names: DataFrame, longest: int, small_names:
         text = parts[0]
         for j in range(1, n):
             text = F.concat(text, gap(ends[j - 1], begins[j]), parts[j])
-        same = F.lit(True)
-        for j in range(1, n):
-            same = same & (F.col(f"sentence_{j}") == F.col("sentence"))
-        grams.append(F.when(same, F.struct(
+        grams.append(F.when(parts[-1].isNotNull(), F.struct(
             F.lit(n).alias("size"), F.concat_ws("\u0001", *parts).alias("key"),
             ends[-1].alias("last_end"), text.alias("text"),
         )))
@@ -343,8 +327,7 @@ def _candidates(tokens: DataFrame, names: DataFrame, longest: int, small_names:
         "path", "sentence", "token", "begin",
         F.explode(F.filter(F.array(*grams), lambda g: g.isNotNull())).alias("g"),
     ).select("path", "sentence", "token", "begin", "g.*")
-    lookup = F.broadcast(names) if small_names else names
-    matched = exploded.join(lookup, ["key", "size"])
+    matched = exploded.join(names, ["key", "size"])
     return matched.groupBy("path", "sentence", "token").agg(
         F.max(F.struct("size", "label", "begin", "last_end", "text")).alias("m")
     ).select(
@@ -391,11 +374,7 @@ def _greedy(candidates: DataFrame) -> DataFrame:
 
 
 def entity_matches(tokens: DataFrame, names: DataFrame) -> DataFrame:
-    """Chosen name matches: ``path, sentence, token, size, label, begin, end, result``.
-
-    The name table is broadcast only when it is small (checked by count);
-    otherwise the n-gram join shuffles on the key.
-    """
+    """Chosen name matches: ``path, sentence, token, size, label, begin, end, result``."""
     table = name_table(names)
     stats = table.agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("longest")).first()
     if not stats["n"]:
@@ -403,8 +382,7 @@ def entity_matches(tokens: DataFrame, names: DataFrame) -> DataFrame:
             "path", "sentence", "token", F.lit(0).alias("size"), F.lit("").alias("label"),
             "begin", "end", "result",
         )
-    small = stats["n"] <= 1_000_000
-    return _greedy(_candidates(tokens, table, int(stats["longest"]), small))
+    return _greedy(_candidates(tokens, table, int(stats["longest"])))
 
 
 def tag_tokens(tokens: DataFrame, matches: DataFrame) -> DataFrame:
@@ -439,15 +417,13 @@ def chunks(matches: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- nested output
 
 
-def nested_sentences(embedded: DataFrame, tagged: DataFrame, block: int = 1000) -> DataFrame:
-    """Per sentence, its token annotations as an ordered array of structs with
-    ``begin, end, result``, a ``metadata`` map (sentence, corrected, tag) and
-    the ``embeddings``.
+def nested_sentences(corrected: DataFrame, tagged: DataFrame) -> DataFrame:
+    """One row per sentence with its token annotations as an ordered array of
+    structs: ``begin, end, result`` and a ``metadata`` map (sentence, corrected, tag).
 
-    A row holds at most ``block`` tokens (a longer sentence continues in the
-    next row, ``part`` counting from 0), so no row grows with the document.
+    Vectors stay in the flat token table, so a row is about as large as its sentence.
     """
-    joined = embedded.join(tagged.select("path", "token", "tag"), ["path", "token"])
+    joined = corrected.join(tagged.select("path", "token", "tag"), ["path", "token"])
     annotation = F.struct(
         "token", "begin", "end", "result",
         F.create_map(
@@ -455,13 +431,9 @@ def nested_sentences(embedded: DataFrame, tagged: DataFrame, block: int = 1000)
             F.lit("corrected"), F.col("corrected"),
             F.lit("tag"), F.col("tag"),
         ).alias("metadata"),
-        F.col("embedding").alias("embeddings"),
     )
 
     def by_token(a: Column, b: Column) -> Column:
         return F.when(a["token"] < b["token"], -1).when(a["token"] > b["token"], 1).otherwise(0)
 
-    part = F.floor(F.col("token") / F.lit(block)).cast("int").alias("part")
-    return joined.groupBy("path", "sentence", part).agg(
-        F.array_sort(F.collect_list(annotation), by_token).alias("tokens")
-    )
+    return joined.groupBy("path", "sentence").agg(F.array_sort(F.collect_list(annotation), by_token).alias("tokens"))

@@ -2,7 +2,7 @@
 
 Stages run in order: clean, split sentences, tokenize, correct spelling,
 embed, tag entities, chunk entities.  Tokens are materialised once in the
-checkpoint folder (keeping their partitioning by path), because spelling,
+checkpoint folder (keeping their partitioning by sentence), because spelling,
 vectors, tags and chunks all read them.
 """
 
@@ -99,15 +99,15 @@ def correct_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.correct_spelling(tokens, an.spelling_dictionary(tokens))
 
 
-def _corrected(spark: SparkSession, tables_dir: str):
+def _corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = _tokens(spark, tables_dir)
     corrections = an.correct_spelling(tokens, an.spelling_dictionary(tokens))
-    return tokens, corrections, an.apply_corrections(tokens, corrections)
+    return cut_lineage(an.apply_corrections(tokens, corrections))
 
 
 def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 100-dimensional vector for every corrected token (zeros when unknown)."""
-    _tokens_, _fixes, corrected = _corrected(spark, tables_dir)
+    corrected = _corrected(spark, tables_dir)
     vectors = an.fit_word_vectors(corrected)
     return an.embed_tokens(corrected, vectors).select(
         "path", "token", "result", "corrected", "embedding"
@@ -139,21 +139,22 @@ def entity_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_annotation(docs: DataFrame, name_list: DataFrame, out_dir: str | None = None) -> dict:
     """Fit and apply the stages in order over documents ``(path, text)``.
 
-    Returns every stage output by name; with ``out_dir`` the full nested
-    per-sentence annotations (tokens with offsets, metadata and vectors) are
-    written there as Parquet.
+    Returns every stage output by name. With ``out_dir``, the nested annotations
+    (a row per sentence) are written to ``sentences`` below it and the tokens
+    with their vectors to ``vectors``, as Parquet.
     """
     cleaned = an.by_document(an.clean_documents(docs))
     sentences = an.split_sentences(cleaned)
     tokens = cut_lineage(an.tokenize(cleaned))
     corrections = cut_lineage(an.correct_spelling(tokens, an.spelling_dictionary(tokens)))
-    corrected = an.apply_corrections(tokens, corrections)
+    corrected = cut_lineage(an.apply_corrections(tokens, corrections))
     embedded = an.embed_tokens(corrected, an.fit_word_vectors(corrected))
     matches = cut_lineage(an.entity_matches(tokens, name_list))
     tagged = an.tag_tokens(tokens, matches)
-    nested = an.nested_sentences(embedded, tagged)
+    nested = an.nested_sentences(corrected, tagged)
     if out_dir:
-        nested.write.mode("overwrite").parquet(out_dir)
+        nested.write.mode("overwrite").parquet(f"{out_dir}/sentences")
+        embedded.write.mode("overwrite").parquet(f"{out_dir}/vectors")
     return {
         "documents": cleaned, "sentences": sentences, "tokens": tokens,
         "corrections": corrections, "corrected": corrected, "embedded": embedded,

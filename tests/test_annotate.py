@@ -63,26 +63,49 @@ def test_spelling_matches_brute_force(spark, sf001):
     got = {r["token"]: (r["correction"], r["distance"])
            for r in annotate.correct_spelling(spark, sf001).collect()}
     assert set(got) == set(unknown)
+    alphabet = sorted(set("".join(dictionary)))
+    one_away: dict[str, list[str]] = {}
+    for w in dictionary:
+        for e in _one_edit(w, alphabet):
+            one_away.setdefault(e, []).append(w)
     expected = {}
-    # The plain search is quadratic; every 8th unknown token keeps it quick.
-    for t in unknown[::8]:
+    for t in unknown[::8]:  # the plain search is slow
         low = t.lower()
-        best = None
-        for w, n in dictionary.items():
-            if abs(len(w) - len(low)) > 2:
-                continue
-            d = an.osa_distance(low, w)
-            if d <= 2 and (best is None or (d, -n, w) < best):
-                best = (d, -n, w)
-        expected[t] = (best[2], best[0]) if best else (None, None)
+        found, distance = one_away.get(low, []), 1
+        if not found:
+            found, distance = [w for e in _one_edit(low, alphabet) for w in one_away.get(e, [])], 2
+        best = min(found, key=lambda w: (-dictionary[w], w), default=None)
+        expected[t] = (best, distance if best else None)
     assert {t: got[t] for t in expected} == expected
 
 
-def test_edit_distance():
-    assert an.osa_distance("acress", "actress") == 1
-    assert an.osa_distance("teh", "the") == 1
-    assert an.osa_distance("abcd", "badc") == 2
-    assert an.osa_distance("kitten", "sitting") == 3
+def _one_edit(word: str, alphabet: list[str]) -> set[str]:
+    """Every string one insertion, deletion, substitution or swap away."""
+    cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+    return (
+        {a + b[1:] for a, b in cuts if b} | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+        | {a + c + b[1:] for a, b in cuts if b for c in alphabet} | {a + c + b for a, b in cuts for c in alphabet}
+    )
+
+
+def test_edits_count_swaps(spark):
+    pairs = [
+        ("acress", "actress", 1), ("teh", "the", 1), ("caéf", "café", 1), ("abcd", "badc", 2), ("ca", "abc", 2),
+        ("abc", "ca", 2), ("a", "b", 1), ("abc", "cab", 2), ("kitten", "sitting", 3), ("abcdef", "badcfe", 3),
+    ]
+    rows = spark.createDataFrame(pairs, "a string, b string, edits int")
+    one, two = (an.within_edits(F.col("a"), F.col("b"), n).alias(f"w{n}") for n in (1, 2))
+    assert all((r.w1, r.w2) == (r.edits <= 1, r.edits <= 2) for r in rows.select("edits", one, two).collect())
+
+
+def test_one_nested_row_per_sentence(spark):
+    # Made-up text for the test: one sentence of 3,000 words and a short one.
+    docs = _docs(spark, ["word " * 3000 + "end. Next one."])
+    names = spark.createDataFrame([("Next", "LOC")], "phrase string, label string")
+    rows = annotate.run_annotation(docs, names)["nested"].orderBy("sentence").collect()
+    assert [len(r["tokens"]) for r in rows] == [3002, 3]
+    assert [t["token"] for r in rows for t in r["tokens"]] == list(range(3005))
+    assert rows[1]["tokens"][0]["metadata"] == {"sentence": "1", "corrected": "Next", "tag": "B-LOC"}
 
 
 def test_entities_by_longest_match(spark):
