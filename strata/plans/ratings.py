@@ -232,6 +232,21 @@ def fold_sets(folded: DataFrame, k: int = FOLDS) -> DataFrame:
     )
 
 
+def write_split_files(lines: DataFrame, out_dir: str, on_error: str = records.FAIL) -> None:
+    """Write the evaluation splits of rating lines as rating-line files.
+
+    ``<out_dir>/folds`` holds a train and a test set for each contiguous fold,
+    ``<out_dir>/holdouts`` those of the per-user holdouts.
+    """
+    parsed = records.parse_ratings(lines, on_error=on_error)
+    if on_error == records.KEEP:
+        parsed = parsed.filter("valid")
+    typed = cut_lineage(parsed.select(*RATING_COLUMNS))
+    write_rating_sets(fold_sets(splits.contiguous_folds(typed, ORDER, FOLDS)), f"{out_dir}/folds", "fold")
+    held_out = splits.holdout_per_key(typed, "user_id", ORDER[1:], HOLDOUT_SETS)
+    write_rating_sets(held_out, f"{out_dir}/holdouts", "set")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="ALS movie recommender")
     parser.add_argument("ratings")
@@ -241,10 +256,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--reg", type=float, default=recommend.DEFAULT_REGULARIZATION)
     parser.add_argument("--seed", type=int, default=SEED)
     parser.add_argument("--keep-malformed", action="store_true")
+    parser.add_argument("--splits", action="store_true", help="write train and test files instead of recommending")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("movie-recommendation").getOrCreate()
     lines = formats.read_lines(spark, args.ratings)
     on_error = records.KEEP if args.keep_malformed else records.FAIL
+    if args.splits:
+        write_split_files(lines, args.out_dir, on_error)
+        return
     run_recommender(spark, lines, args.out_dir, args.rank, args.iterations, args.reg,
                     args.seed, on_error).show()
 

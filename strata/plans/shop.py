@@ -305,14 +305,16 @@ def run_order_item_report(
     """The order-item job over comma-separated item lines.
 
     Parses fields 1 to 4 by position (failing on a malformed line unless
-    ``on_error="keep"``, which drops and counts it), writes each measure as
-    ``order_id,value`` text lines below ``out_dir``, and returns the measures.
+    ``on_error="keep"``, which writes such lines unchanged to
+    ``out_dir/malformed``), writes each measure as ``order_id,value`` text lines
+    below ``out_dir``, and returns the measures.
     The total line count is written to ``out_dir/line_count``.
     """
     lines = formats.read_lines(spark, lines_path)
     parsed = records.parse_order_items(lines, on_error=on_error)
     if on_error == records.KEEP:
-        parsed = parsed.filter("valid").drop("valid")
+        formats.write_lines(parsed.filter("NOT valid"), f"{out_dir}/malformed", ["line"])
+        parsed = parsed.filter("valid")
     measures = cut_lineage(order_items.order_measures(parsed))
     for column in ["revenue", "avg_line_revenue", "items"]:
         formats.write_lines(measures, f"{out_dir}/{column}", ["order_id", column])

@@ -102,7 +102,8 @@ def parse_order_items(lines: DataFrame, value: str = "value", on_error: str = FA
     Fields 1 to 4 (zero-based) are read by position; the item id and unit
     price are ignored as in the export.  Money becomes ``decimal(18,2)``.  An
     empty quantity or total is a null value; a line with another field count,
-    a missing id or a non-numeric field is malformed.
+    a missing id or a non-numeric field is malformed.  With ``on_error="keep"``
+    every line stays, with its text as ``line`` and the flag ``valid``.
     """
     fields = F.split(F.col(value), ",", -1)
 
@@ -121,10 +122,10 @@ def parse_order_items(lines: DataFrame, value: str = "value", on_error: str = FA
     )
     out = lines.select(
         order_id.alias("order_id"), product_id.alias("product_id"), quantity.alias("quantity"),
-        total.alias("total_price"),
+        total.alias("total_price"), F.col(value).alias("line"),
         _guard(valid, F.col(value), "order item line", on_error).alias("valid"),
     )
-    return out if on_error == KEEP else out.filter("valid").drop("valid")
+    return out if on_error == KEEP else out.filter("valid").drop("valid", "line")
 
 
 def format_order_items(items: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from strata.functions.dates import utc_day
 from strata.operators import tweets as tw
 from strata.plans.tweets import DECODE_TWEET_MESSAGES_SQL, DECODED_SQL, TWEETS_PER_DAY_SQL
 from strata.session import read_table, work_path
-from strata.sources import records
+from strata.sources import formats, records
 from strata.streaming import io
 
 TOPIC = "tweets"
@@ -127,6 +127,27 @@ def user_activity_view(spark: SparkSession, out_dir: str, n: int = 20) -> DataFr
     return tw.users_with_rank(io.latest_snapshot(spark, out_dir, USER_COUNT_SCHEMA), n)
 
 
+def dashboard_views(spark: SparkSession, store: str, user: str, n: int = 20) -> dict[str, DataFrame]:
+    """What the dashboard shows of the store as it is now: the ``n`` busiest
+    users, tweets per day, and the tweets per day of one ``user``."""
+    tweets = read_store(spark, store)
+    return {
+        "top users": tw.top_users(tweets, n).orderBy("rank"),
+        "tweets per day": tw.tweets_per_day(tweets).orderBy("day"),
+        f"tweets of {user} per day": tw.user_tweets_per_day(tweets, user).orderBy("day"),
+    }
+
+
+def serve_dashboard(query, spark: SparkSession, store: str, user: str, seconds: int = 10) -> None:
+    """Print the views every ``seconds`` while the ingest ``query`` runs, and once after it."""
+    running = True
+    while running:
+        running = not query.awaitTermination(seconds)
+        for name, view in dashboard_views(spark, store, user).items():
+            print(name)
+            view.show(100, truncate=False)
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -207,7 +228,11 @@ FROM tweet_archive GROUP BY 1
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Ingest the tweet topic into the store until stopped."""
+    """Ingest the tweet topic into the store until stopped.
+
+    With ``--archive``, the archive's rows are published to the topic first.
+    With ``--dashboard``, the views are printed every 10 seconds meanwhile.
+    """
     import argparse
 
     parser = argparse.ArgumentParser(description="Tweet topic to tweet store")
@@ -216,15 +241,27 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--servers", help="message brokers; without them --folder is replayed")
     parser.add_argument("--topic", default=TOPIC)
     parser.add_argument("--folder", help="Parquet folder of topic records")
+    parser.add_argument("--archive", help="quoted CSV lines of archived tweets")
+    parser.add_argument("--dashboard", metavar="USER", help="show the activity views, with this user's days")
     parser.add_argument("--show", type=int, default=20, help="rows printed per micro-batch")
+    parser.add_argument("--once", action="store_true", help="stop when the topic is read")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tweet-ingest").getOrCreate()
+    if args.archive:
+        messages = tw.encode_tweet_messages(records.parse_tweet_archive(formats.read_lines(spark, args.archive)))
+        if args.servers:
+            publish(messages, args.servers, args.topic)
+        else:
+            publish_to_folder(messages, args.folder, args.topic)
     if args.servers:
         source = io.topic_stream(spark, args.servers, args.topic)
     else:
         schema = spark.read.parquet(args.folder).schema
         source = io.folder_stream(spark, args.folder, schema)
-    query = start_ingest(source, args.store, args.checkpoint, show_rows=args.show)
+    trigger = {"availableNow": True} if args.once else None
+    query = start_ingest(source, args.store, args.checkpoint, trigger, show_rows=args.show)
+    if args.dashboard is not None:
+        serve_dashboard(query, spark, args.store, args.dashboard)
     query.awaitTermination()
 
 

@@ -48,6 +48,22 @@ def test_order_item_job_from_lines(spark, odd_dir):
     assert spark.read.json(f"{out}/line_count").first()["lines"] == items.count()
 
 
+def test_malformed_item_lines_are_kept_apart(spark):
+    src, out = _scratch("flagged"), _scratch("flagged-report")
+    lines = [("1,2,3,4,5.00,1.25",), ("1,2,x",), ("",)]
+    spark.createDataFrame(lines, "value string").write.text(src)
+    measures = shop.run_order_item_report(spark, src, out, on_error=records.KEEP)
+    assert [r["order_id"] for r in measures.collect()] == [2]
+    assert sorted(r["value"] for r in spark.read.text(f"{out}/malformed").collect()) == ["", "1,2,x"]
+
+
+def test_collection_grows_by_appending(spark):
+    store = f"{_scratch('collection')}/rows"
+    for n in (1, 2):
+        formats.append_collection(spark.range(n), store)
+    assert sorted(r["id"] for r in formats.read_collection(spark, store).collect()) == [0, 0, 1]
+
+
 def test_malformed_item_line_fails(spark):
     src = _scratch("bad")
     spark.createDataFrame([("1,2,3,4,5.00,1.25",), ("1,2,x",)], "value string").write.text(src)

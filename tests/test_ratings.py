@@ -73,6 +73,17 @@ def test_rating_files_round_trip(spark, sf0001):
     assert parsed.exceptAll(expected).count() == 0 and expected.exceptAll(parsed).count() == 0
 
 
+def test_split_files_from_the_command(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="strata-splits-")
+    spark.read.parquet(f"{sf0001}/rating_lines.parquet").write.text(f"{base}/lines")
+    ratings.main([f"{base}/lines", f"{base}/out", "--splits", "--keep-malformed"])
+    valid = ratings.ratings(spark, sf0001).count()
+    for part in ("folds/fold=5", "holdouts/set=ra", "holdouts/set=rb"):
+        assert spark.read.text(f"{base}/out/{part}").count() == valid
+    held_out = ratings.ratings_holdout_split(spark, sf0001).where("set = 'rb' AND role = 'test'").count()
+    assert spark.read.text(f"{base}/out/holdouts/set=rb/role=test").count() == held_out
+
+
 def test_held_out_predictions_beat_the_mean(spark):
     # At sf0.01 a movie has about three ratings, too few for a rank-10 model to
     # beat the mean; the planted structure shows from sf0.1 on.
