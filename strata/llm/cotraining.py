@@ -99,17 +99,25 @@ class LinearView:
 
 def fit_logistic(x: np.ndarray, good: np.ndarray, ridge: float, steps: int = 100) -> np.ndarray:
     """Weights and intercept (last) of ridge logistic regression, by accelerated descent."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float32)
-    penalty = np.full(x.shape[1], ridge, np.float32)
+    x = x.astype(np.float32, copy=False)
+    penalty = np.full(x.shape[1] + 1, ridge, np.float32)
     penalty[-1] = 0
-    v = np.ones(x.shape[1], np.float32)
+
+    def margin(w: np.ndarray) -> np.ndarray:
+        return x @ w[:-1] + w[-1]
+
+    def spread(error: np.ndarray) -> np.ndarray:
+        return np.append(error @ x, error.sum()) / len(x)
+
+    v = np.ones(x.shape[1] + 1, np.float32)
     for _ in range(8):
-        v = x.T @ (x @ (v / np.linalg.norm(v))) / len(x)
+        v = spread(margin(v / np.linalg.norm(v)))
     rate = 1 / (0.3 * np.linalg.norm(v) + ridge)
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    good = good.astype(np.float32)
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)
     for step in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - good
-        new = (ahead - rate * (x.T @ error / len(x) + penalty * ahead)).astype(np.float32)
+        error = 1 / (1 + np.exp(-np.clip(margin(ahead), -30, 30))) - good
+        new = (ahead - rate * (spread(error) + penalty * ahead)).astype(np.float32)
         ahead = new + np.float32(step / (step + 3)) * (new - w)
         w = new
     return w
