@@ -142,11 +142,11 @@ def error_report(flags: DataFrame) -> DataFrame:
 
 def save(bloom_filter: BloomFilter, path: str) -> None:
     """Store the bit table and its ``(m, k)`` below ``path``."""
-    bloom_filter.bits.write.mode("overwrite").parquet(f"{path}/bits")
+    bloom_filter.bits.write.parquet(f"{path}/bits")
     spark = bloom_filter.bits.sparkSession
     spark.range(1).select(
         F.lit(bloom_filter.m).cast("long").alias("m"), F.lit(bloom_filter.k).cast("int").alias("k")
-    ).write.mode("overwrite").parquet(f"{path}/size")
+    ).write.parquet(f"{path}/size")
 
 
 def load(spark: SparkSession, path: str) -> BloomFilter:

@@ -65,6 +65,29 @@ def tweets_per_user_day(tweets: DataFrame) -> DataFrame:
     return with_day(tweets).groupBy("user", "day").agg(F.count(F.lit(1)).alias("tweets"))
 
 
+def activity_views(tweets: DataFrame, user: str, n: int = 20) -> DataFrame:
+    """The dashboard's views as one table: ``view, rank, user, day, tweets``.
+
+    ``top_users`` ranks the ``n`` busiest users, ``days`` counts tweets per UTC
+    day, and ``user_days`` those of one ``user``. Fields foreign to a view are null.
+    """
+    daily = tweets_per_user_day(tweets)
+    views = {
+        "top_users": top_users(tweets, n),
+        "days": daily.groupBy("day").agg(F.sum("tweets").alias("tweets")),
+        "user_days": daily.filter(F.col("user") == F.lit(user)),
+    }
+    columns = {"rank": "int", "user": "string", "day": "date", "tweets": "long"}
+    parts = [
+        rows.select(
+            F.lit(view).alias("view"),
+            *[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()],
+        )
+        for view, rows in views.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def synthetic_retweets(tweet_id, seed: int = DEFAULT_RETWEET_SEED):
     """A retweet count in 0..9 derived from the id and a seed (repeatable)."""
     return F.pmod(F.xxhash64(F.lit(seed), tweet_id), F.lit(10)).cast("int")

@@ -153,8 +153,8 @@ def run_annotation(docs: DataFrame, name_list: DataFrame, out_dir: str | None =
     tagged = an.tag_tokens(tokens, matches)
     nested = an.nested_sentences(corrected, tagged)
     if out_dir:
-        nested.write.mode("overwrite").parquet(f"{out_dir}/sentences")
-        embedded.write.mode("overwrite").parquet(f"{out_dir}/vectors")
+        nested.write.parquet(f"{out_dir}/sentences")
+        embedded.write.parquet(f"{out_dir}/vectors")
     return {
         "documents": cleaned, "sentences": sentences, "tokens": tokens,
         "corrections": corrections, "corrected": corrected, "embedded": embedded,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import recommend, splits
@@ -24,6 +24,10 @@ HOLDOUT_CAP = 1000
 EVAL_ITERATIONS = 10
 EVAL_REGULARIZATION = 0.1
 SEED = 11
+#: Iterations and regularization among which the best model is chosen.
+SETTINGS = [(5, 0.01), (5, 0.1), (10, 0.01), (10, 0.1)]
+#: Id of a person who has ratings of their own, but none in the data.
+NEWCOMER = 0
 
 
 def rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,8 +209,8 @@ def run_recommender(
         recommend.predict(model, typed.filter(F.col("split") == "test")), train
     )
     if out_dir:
-        recommend.recommend_movies(model, 10).write.mode("overwrite").parquet(f"{out_dir}/movies_per_user")
-        recommend.recommend_users(model, 10).write.mode("overwrite").parquet(f"{out_dir}/users_per_movie")
+        recommend.recommend_movies(model, 10).write.parquet(f"{out_dir}/movies_per_user")
+        recommend.recommend_users(model, 10).write.parquet(f"{out_dir}/users_per_movie")
     return errors
 
 
@@ -216,35 +220,123 @@ def movie_recommendation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_recommender(spark, rating_lines(spark, tables_dir), out_dir, on_error=records.KEEP)
 
 
-def write_rating_sets(ratings_with_role: DataFrame, out_dir: str, group: str) -> None:
-    """Write the train and test ratings of each ``group`` value as rating-line
-    folders ``<out_dir>/<group>=<value>/role=<role>/``."""
-    lines = ratings_with_role.select(group, "role", records.rating_line().alias("value"))
-    lines.write.mode("overwrite").partitionBy(group, "role").text(out_dir)
+def rating_sets(ratings: DataFrame) -> DataFrame:
+    """Each rating once per evaluation split, with the ``file`` it belongs in.
 
-
-def fold_sets(folded: DataFrame, k: int = FOLDS) -> DataFrame:
-    """Each rating once per fold: test in its own fold, train in the others."""
-    folds = F.sequence(F.lit(1), F.lit(k))
-    return folded.select(*RATING_COLUMNS, F.col("fold").alias("_own"), F.explode(folds).alias("fold")).select(
-        *RATING_COLUMNS, "fold",
-        F.when(F.col("_own") == F.col("fold"), F.lit("test")).otherwise(F.lit("train")).alias("role"),
+    ``r1.test`` to ``r5.test`` are the contiguous folds, ``ra.test`` and
+    ``rb.test`` the per-user holdouts; the ``.train`` file of each has the rest.
+    """
+    folded = splits.contiguous_folds(ratings, ORDER, FOLDS)
+    role = F.when(F.col("fold") == F.col("split"), "test").otherwise("train")
+    folds = folded.withColumn("split", F.explode(F.sequence(F.lit(1), F.lit(FOLDS)))).select(
+        F.concat(F.lit("r"), "split", F.lit("."), role).alias("file"), *RATING_COLUMNS
     )
+    held_out = splits.holdout_per_key(ratings, "user_id", ORDER[1:], HOLDOUT_SETS)
+    return folds.unionByName(held_out.select(F.concat_ws(".", "set", "role").alias("file"), *RATING_COLUMNS))
 
 
-def write_split_files(lines: DataFrame, out_dir: str, on_error: str = records.FAIL) -> None:
-    """Write the evaluation splits of rating lines as rating-line files.
+def write_split_files(lines: DataFrame, out_dir: str, on_error: str = records.FAIL) -> DataFrame:
+    """Write the train and test ratings of every split as rating lines below
+    ``<out_dir>/file=<name>/``; return the lines, users and movies of each file.
 
-    ``<out_dir>/folds`` holds a train and a test set for each contiguous fold,
-    ``<out_dir>/holdouts`` those of the per-user holdouts.
+    ``out_dir`` must be new. A file without ratings has no folder, but a row.
     """
     parsed = records.parse_ratings(lines, on_error=on_error)
     if on_error == records.KEEP:
         parsed = parsed.filter("valid")
-    typed = cut_lineage(parsed.select(*RATING_COLUMNS))
-    write_rating_sets(fold_sets(splits.contiguous_folds(typed, ORDER, FOLDS)), f"{out_dir}/folds", "fold")
-    held_out = splits.holdout_per_key(typed, "user_id", ORDER[1:], HOLDOUT_SETS)
-    write_rating_sets(held_out, f"{out_dir}/holdouts", "set")
+    sets = cut_lineage(rating_sets(cut_lineage(parsed.select(*RATING_COLUMNS))))
+    sets.select("file", records.rating_line().alias("value")).write.partitionBy("file").text(out_dir)
+    names = [f"r{s}.{role}" for s in (*range(1, FOLDS + 1), "a", "b") for role in ("train", "test")]
+    held = sets.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("movie_id").alias("movies"),
+    )
+    files = lines.sparkSession.createDataFrame([(name,) for name in names], "file string")
+    return files.join(held, "file", "left").fillna(0)
+
+
+def rating_split_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the files of all rating splits and report what each holds."""
+    return write_split_files(rating_lines(spark, tables_dir), work_path(spark, "rating_splits"), records.KEEP)
+
+
+RATING_SPLIT_FILES_SQL = f"""
+WITH folds AS ({RATINGS_CONTIGUOUS_FOLDS_SQL}), holdouts AS ({RATINGS_HOLDOUT_SPLIT_SQL}),
+names AS (
+  SELECT 'r' || s || '.' || role AS file
+  FROM unnest(['1', '2', '3', '4', '5', 'a', 'b']) AS a(s), unnest(['train', 'test']) AS b(role)),
+held AS (
+  SELECT 'r' || s || CASE WHEN fold = s THEN '.test' ELSE '.train' END AS file, user_id, movie_id
+  FROM folds, range(1, 6) AS r(s)
+  UNION ALL SELECT set || '.' || role, user_id, movie_id FROM holdouts)
+SELECT file, count(user_id) AS lines, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies
+FROM names LEFT JOIN held USING (file) GROUP BY file
+"""
+
+
+def select_model(ratings: DataFrame, model_dir: str, seed: int = SEED) -> DataFrame:
+    """Fit the factorization with each of ``SETTINGS`` on the same 80% of the
+    ratings, compare the errors on the rest, and save the best model.
+
+    One row per setting. The first of equally good settings is chosen; if no
+    held-out rating can be predicted, none is, and nothing is saved.
+    """
+    halves = cut_lineage(splits.hash_split(ratings.select(*RATING_COLUMNS), [0.8, 0.2], seed, ["train", "test"]))
+    train, test = halves.filter("split = 'train'"), halves.filter("split = 'test'")
+    models, rows = [], []
+    for iterations, reg in SETTINGS if not train.isEmpty() else []:
+        models.append(recommend.fit_als(train, recommend.DEFAULT_RANK, iterations, reg, seed))
+        rows.append(recommend.prediction_errors(recommend.predict(models[-1], test), train).first())
+    scored = [i for i, row in enumerate(rows) if row["test_rows"]]
+    best = min(scored, key=lambda i: rows[i]["rmse"], default=None)
+    if best is not None:
+        models[best].save(model_dir)
+    errors = [(r["test_rows"], r["rmse"], r["mean_rmse"]) for r in rows] or [(0, None, None)] * len(SETTINGS)
+    return ratings.sparkSession.createDataFrame(
+        [(*setting, *error, i == best) for i, (setting, error) in enumerate(zip(SETTINGS, errors, strict=True))],
+        "iterations int, regularization double, predicted long, rmse double, mean_rmse double, chosen boolean",
+    )
+
+
+def rating_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of every setting of the factorization; the best model is saved."""
+    return select_model(ratings(spark, tables_dir), f"{work_path(spark, 'rating_model')}/best")
+
+
+def parse_own_ratings(lines: DataFrame, value: str = "value") -> DataFrame:
+    """One person's ``user::movie::rating::time::title`` lines to typed ratings.
+
+    Movies whose rating is still ``?`` are left out; any other line must be valid.
+    """
+    fields = F.split(F.col(value), records.RATING_SEPARATOR, 5)
+    rated = lines.filter(F.coalesce(F.trim(F.get(fields, 2)) != "?", F.lit(True)))
+    line = F.array_join(F.slice(fields, 1, 4), records.RATING_SEPARATOR)
+    return records.parse_ratings(rated.select(line.alias("value"))).select(*RATING_COLUMNS)
+
+
+def recommend_to_newcomer(ratings: DataFrame, own: DataFrame, user: int = NEWCOMER, n: int = 10) -> DataFrame:
+    """Every rated movie with the score that ``user`` would give it.
+
+    The person's ``own`` ratings replace any that ``ratings`` has of that user.
+    ``rank`` numbers the ``n`` best movies they have not rated, ties to the
+    smaller id; the latest of several own ratings of a movie counts.
+    """
+    own = own.groupBy("movie_id").agg(F.max_by("rating", F.struct("ts", "rating")).alias("own_rating"))
+    others = ratings.filter(F.col("user_id") != user).select("user_id", "movie_id", "rating")
+    mine = own.select(F.lit(user).alias("user_id"), "movie_id", F.col("own_rating").alias("rating"))
+    model = _fit(cut_lineage(others.unionByName(mine)))
+    taste = model.userFactors.filter(F.col("id") == user).first()
+    if taste is None:
+        raise ValueError("the new user has rated no movie")
+    score = sum(F.get("features", i) * F.lit(weight) for i, weight in enumerate(taste["features"]))
+    scored = cut_lineage(
+        model.itemFactors.select(F.col("id").alias("movie_id"), score.cast("float").alias("score"))
+        .join(own, "movie_id", "left")
+    )
+    order = [F.desc("score"), F.asc("movie_id")]
+    best = scored.filter("own_rating IS NULL").orderBy(*order).limit(n)
+    ranked = best.select("movie_id", F.row_number().over(Window.orderBy(*order)).alias("rank"))
+    return scored.join(F.broadcast(ranked), "movie_id", "left").select("movie_id", "own_rating", "score", "rank")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -256,13 +348,24 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--reg", type=float, default=recommend.DEFAULT_REGULARIZATION)
     parser.add_argument("--seed", type=int, default=SEED)
     parser.add_argument("--keep-malformed", action="store_true")
-    parser.add_argument("--splits", action="store_true", help="write train and test files instead of recommending")
+    task = parser.add_mutually_exclusive_group()
+    task.add_argument("--splits", action="store_true", help="write train and test files instead of recommending")
+    task.add_argument("--select", action="store_true", help="compare settings and save the best model instead")
+    task.add_argument("--own", metavar="FILE", help="recommend to the person with these ratings of their own instead")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("movie-recommendation").getOrCreate()
     lines = formats.read_lines(spark, args.ratings)
     on_error = records.KEEP if args.keep_malformed else records.FAIL
     if args.splits:
-        write_split_files(lines, args.out_dir, on_error)
+        write_split_files(lines, args.out_dir, on_error).orderBy("file").show()
+        return
+    if args.select or args.own:
+        parsed = records.parse_ratings(lines, on_error=on_error).filter("valid")
+        if args.select:
+            select_model(parsed, args.out_dir, args.seed).show()
+            return
+        own = parse_own_ratings(formats.read_lines(spark, args.own))
+        recommend_to_newcomer(parsed, own).write.parquet(args.out_dir)
         return
     run_recommender(spark, lines, args.out_dir, args.rank, args.iterations, args.reg,
                     args.seed, on_error).show()

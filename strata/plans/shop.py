@@ -318,7 +318,7 @@ def run_order_item_report(
     measures = cut_lineage(order_items.order_measures(parsed))
     for column in ["revenue", "avg_line_revenue", "items"]:
         formats.write_lines(measures, f"{out_dir}/{column}", ["order_id", column])
-    lines.agg(F.count(F.lit(1)).alias("lines")).write.mode("overwrite").json(f"{out_dir}/line_count")
+    lines.agg(F.count(F.lit(1)).alias("lines")).write.json(f"{out_dir}/line_count")
     return measures
 
 

@@ -61,7 +61,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(df: DataFrame, path: str, columns: list[str], sep: str = ",") -> None:
     """Write ``col1<sep>col2...`` text lines, one per row."""
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns])
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.text(path)
 
 
 # --------------------------------------------------------------------------- JSON and CSV
@@ -82,13 +82,13 @@ def encode_json(df: DataFrame, column: str = "value") -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as a JSON-lines folder, nulls kept as explicit fields."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Quoted CSV that keeps outer spaces and doubles inner quotes."""
     (
-        df.write.mode("overwrite").option("header", header).option("quote", '"')
+        df.write.option("header", header).option("quote", '"')
         .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).csv(path)
     )

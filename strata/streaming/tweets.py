@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from strata.functions.dates import utc_day
 from strata.operators import tweets as tw
-from strata.plans.tweets import DECODE_TWEET_MESSAGES_SQL, DECODED_SQL, TWEETS_PER_DAY_SQL
+from strata.plans.tweets import DASHBOARD_USER, DECODE_TWEET_MESSAGES_SQL, DECODED_SQL, TWEETS_PER_DAY_SQL
 from strata.session import read_table, work_path
 from strata.sources import formats, records
 from strata.streaming import io
@@ -184,8 +184,8 @@ def live_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return io.latest_snapshot(spark, f"{base}/out", DAY_COUNT_SCHEMA)
 
 
-def tweet_feed_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive rows to the topic, the topic through ingest, the store to tweets per day."""
+def _replayed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after ``tweet_archive`` went to the topic and through the ingest."""
     base = work_path(spark, "tweet_feed")
     archive = read_table(spark, tables_dir, "tweet_archive")
     topic = f"{base}/topic"
@@ -196,7 +196,17 @@ def tweet_feed_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         {"availableNow": True},
     )
     io.run_until_caught_up(query)
-    return tw.tweets_per_day(read_store(spark, f"{base}/store"))
+    return read_store(spark, f"{base}/store")
+
+
+def tweet_feed_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive rows to the topic, the topic through ingest, the store to tweets per day."""
+    return tw.tweets_per_day(_replayed_archive(spark, tables_dir))
+
+
+def tweet_dashboard_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive rows to the topic, the topic to the store, the store to all dashboard views."""
+    return tw.activity_views(_replayed_archive(spark, tables_dir), DASHBOARD_USER)
 
 
 TWEET_STREAM_INGEST_SQL = DECODE_TWEET_MESSAGES_SQL
@@ -215,15 +225,27 @@ FROM ranked"""
 )
 
 # Archive dates read with PDT as UTC-7 and PST as UTC-8; anything else is null.
-TWEET_FEED_TO_DASHBOARD_SQL = r"""
-SELECT CAST(CASE
+_ARCHIVE_DAYS_SQL = r"""
+SELECT "user", CAST(CASE
          WHEN regexp_matches(date, '^[A-Za-z]{3} [A-Za-z]{3} \d{1,2} \d{2}:\d{2}:\d{2} PDT \d{4}$')
            THEN try_strptime(substr(date, 5), '%b %d %H:%M:%S PDT %Y') + INTERVAL 7 HOUR
          WHEN regexp_matches(date, '^[A-Za-z]{3} [A-Za-z]{3} \d{1,2} \d{2}:\d{2}:\d{2} PST \d{4}$')
            THEN try_strptime(substr(date, 5), '%b %d %H:%M:%S PST %Y') + INTERVAL 8 HOUR
-       END AS DATE) AS day,
-       CAST(count(*) AS BIGINT) AS tweets
-FROM tweet_archive GROUP BY 1
+       END AS DATE) AS day
+FROM tweet_archive
+"""
+
+TWEET_FEED_TO_DASHBOARD_SQL = f"SELECT day, count(*) AS tweets FROM ({_ARCHIVE_DAYS_SQL}) GROUP BY day"
+
+TWEET_DASHBOARD_VIEWS_SQL = f"""
+WITH stored AS ({_ARCHIVE_DAYS_SQL}),
+users AS (SELECT "user", count(*) AS tweets FROM stored GROUP BY "user"),
+ranked AS (SELECT *, row_number() OVER (ORDER BY tweets DESC, "user" NULLS LAST) AS rank FROM users)
+SELECT 'top_users' AS view, CAST(rank AS INTEGER) AS rank, "user", CAST(NULL AS DATE) AS day, tweets
+FROM ranked WHERE rank <= 20
+UNION ALL SELECT 'days', NULL, NULL, day, count(*) FROM stored GROUP BY day
+UNION ALL SELECT 'user_days', NULL, "user", day, count(*) FROM stored
+WHERE "user" = '{DASHBOARD_USER}' GROUP BY "user", day
 """
 
 

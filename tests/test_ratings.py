@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from oracle import assert_same, duck
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from strata.operators import recommend, splits
@@ -18,6 +19,7 @@ CASES = [
     (ratings.ratings_contiguous_folds, ratings.RATINGS_CONTIGUOUS_FOLDS_SQL),
     (ratings.ratings_holdout_split, ratings.RATINGS_HOLDOUT_SPLIT_SQL),
     (ratings.ratings_holdout_capped, ratings.RATINGS_HOLDOUT_CAPPED_SQL),
+    (ratings.rating_split_files, ratings.RATING_SPLIT_FILES_SQL),
 ]
 
 
@@ -63,25 +65,46 @@ def test_holdout_keeps_repeated_rows(spark):
                           ("b", 5, "train"), ("b", 5, "train"), ("b", 5, "test"), ("b", 6, "test")])
 
 
-def test_rating_files_round_trip(spark, sf0001):
-    folded = ratings.with_folds(spark, sf0001)
-    out = os.path.join(tempfile.mkdtemp(prefix="strata-folds-"), "folds")
-    ratings.write_rating_sets(ratings.fold_sets(folded), out, "fold")
-    back = spark.read.text(f"{out}/fold=2/role=test")
-    parsed = records.parse_ratings(back).select(*ratings.RATING_COLUMNS)
-    expected = folded.filter("fold = 2").select(*ratings.RATING_COLUMNS)
-    assert parsed.exceptAll(expected).count() == 0 and expected.exceptAll(parsed).count() == 0
-
-
 def test_split_files_from_the_command(spark, sf0001):
     base = tempfile.mkdtemp(prefix="strata-splits-")
     spark.read.parquet(f"{sf0001}/rating_lines.parquet").write.text(f"{base}/lines")
     ratings.main([f"{base}/lines", f"{base}/out", "--splits", "--keep-malformed"])
+
+    def held(name):
+        return records.parse_ratings(spark.read.text(f"{base}/out/file={name}")).select(*ratings.RATING_COLUMNS)
+
     valid = ratings.ratings(spark, sf0001).count()
-    for part in ("folds/fold=5", "holdouts/set=ra", "holdouts/set=rb"):
-        assert spark.read.text(f"{base}/out/{part}").count() == valid
-    held_out = ratings.ratings_holdout_split(spark, sf0001).where("set = 'rb' AND role = 'test'").count()
-    assert spark.read.text(f"{base}/out/holdouts/set=rb/role=test").count() == held_out
+    for split in ("r5", "ra", "rb"):
+        assert held(f"{split}.train").count() + held(f"{split}.test").count() == valid
+    fold = ratings.with_folds(spark, sf0001).filter("fold = 2").select(*ratings.RATING_COLUMNS)
+    assert held("r2.test").exceptAll(fold).count() == 0 and fold.exceptAll(held("r2.test")).count() == 0
+
+
+def test_split_files_without_ratings(spark):
+    lines = spark.createDataFrame([("not a rating",)], "value string")
+    out = os.path.join(tempfile.mkdtemp(prefix="strata-splits-"), "out")
+    report = ratings.write_split_files(lines, out, records.KEEP).collect()
+    assert len(report) == 14 and all((r["lines"], r.users, r.movies) == (0, 0, 0) for r in report)
+
+
+def test_best_model_is_saved(spark):
+    # Made-up ratings with a plain structure: even users like even movies.
+    rows = [(u, m, 5.0 if (u + m) % 2 == 0 else 1.0, 0) for u in range(30) for m in range(30)]
+    table = spark.createDataFrame(rows, "user_id int, movie_id int, rating float, ts long")
+    folder = os.path.join(tempfile.mkdtemp(prefix="strata-model-"), "best")
+    found = ratings.select_model(table, folder).collect()
+    assert len(found) == 4 and len({(r.predicted, r.mean_rmse) for r in found}) == 1
+    (best,) = [r for r in found if r.chosen]
+    assert best.rmse == min(r.rmse for r in found) < 0.9 * best.mean_rmse
+    assert ALSModel.load(folder).rank == 10
+    none = ratings.select_model(table.limit(0), f"{folder}-none").collect()
+    assert [(r.predicted, r.rmse, r.chosen) for r in none] == [(0, None, False)] * 4
+
+
+def test_own_rating_lines(spark):
+    # Made-up ratings of a new user.
+    lines = spark.createDataFrame([("0::7::4::9::A::B",), ("0::8::?::9::Unseen",)], "value string")
+    assert [tuple(r) for r in ratings.parse_own_ratings(lines).collect()] == [(0, 7, 4.0, 9)]
 
 
 def test_held_out_predictions_beat_the_mean(spark):

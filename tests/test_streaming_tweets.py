@@ -19,6 +19,7 @@ CASES = [
     (st.live_user_activity, st.LIVE_USER_ACTIVITY_SQL),
     (st.live_daily_activity, st.LIVE_DAILY_ACTIVITY_SQL),
     (st.tweet_feed_to_dashboard, st.TWEET_FEED_TO_DASHBOARD_SQL),
+    (st.tweet_dashboard_views, st.TWEET_DASHBOARD_VIEWS_SQL),
 ]
 
 
