@@ -2,45 +2,93 @@
 
 For each site, the number of pages that contain a line is divided by the
 number of pages of the site. Lines above a ratio are boilerplate of that site
-and are dropped from its pages; the same line stays on other sites.
+and are dropped from its pages; the same line stays on other sites. Copies and
+near copies of a page count as one page together, so what they have in common
+is not taken for boilerplate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import read_table
+from strata.llm.near_duplicates import shingle_sets
+from strata.session import cut_lineage, read_table
 
-MAX_RATIO = 0.05
+MAX_RATIO = 0.5
 MIN_PAGES = 20
+#: Smallest shingle hashes that stand for a page, and the part of them that near copies share.
+SKETCH_HASHES = 24
+COPY_SHARE = 2 / 3
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _copy_weights(texts: DataFrame) -> DataFrame:
+    """``page`` and ``weight`` of the pages with near copies on their site: 1 / copies.
+
+    A page has as many copies as there are pages that hold the hashes of its
+    sketch, measured at the hash that ``COPY_SHARE`` of the sketch reaches. A
+    menu that fills less of the page than that makes no copies.
+    """
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s[:SKETCH_HASHES].view(np.int64) for s in shingle_sets(batch.column(2))]
+            yield pa.record_batch(
+                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["page", "place", "sketch"]
+            )
+
+    pages = (
+        texts.select("page", F.xxhash64("site").alias("place"), "text")
+        .mapInArrow(sketches, "page bigint, place bigint, sketch array<bigint>")
+        .groupBy("page", "place").agg(F.first("sketch").alias("sketch"))
+    )
+    need = F.ceil(F.size("sketch") * COPY_SHARE).cast("int")
+    hashes = pages.select("page", "place", need.alias("need"), F.explode("sketch").alias("hash"))
+    shared = hashes.groupBy("place", "hash").agg(F.count("*").alias("often")).where("often > 1")
+    return (
+        hashes.join(shared, ["place", "hash"]).groupBy("page", "need")
+        .agg(F.sort_array(F.collect_list("often"), asc=False).alias("often"))
+        .where(F.size("often") >= F.col("need"))
+        .select("page", (1 / F.element_at("often", F.col("need"))).alias("weight"))
+    )
+
+
 def boilerplate_lines(
     pages: DataFrame, site: str = "source", text: str = "text",
     max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """Lines of each site that stand on more than ``max_ratio`` of its pages.
 
-    Pages with the same text count once, so copies of a page do not turn its
-    own content into boilerplate. A line must also stand on ``min_pages``
-    pages: on a site of few pages a ratio says nothing. Outer spaces of a line
-    are ignored, and blank lines are never boilerplate. Pages without a site
-    form one site. Returns ``site``, ``line`` (a hash), ``pages``, ``total``.
+    Pages with the same text count once, and near copies share the weight of
+    one page, so copies of a page do not turn its own content into
+    boilerplate. A line must also stand on ``min_pages`` pages: on a site of
+    few pages a ratio says nothing. Outer spaces of a line are ignored, and
+    blank lines are never boilerplate. Pages without a site form one site.
+    Returns ``site``, ``line`` (a hash), ``pages``, ``total``.
     """
     texts = pages.select(
-        F.col(site).alias("site"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("page")
+        F.col(site).alias("site"), F.col(text).alias("text"), F.xxhash64(F.col(site), F.col(text)).alias("page")
     ).where(F.col("text").isNotNull())
-    totals = texts.groupBy("site").agg(F.count_distinct("page").alias("total"))
-    lines = texts.select("site", "page", F.explode(F.split("text", "\n")).alias("line")).where(F.trim("line") != "")
+    copies = cut_lineage(_copy_weights(texts))
+    # Rounding makes the sums independent of their order.
+    weight = F.round(F.sum(F.coalesce("weight", F.lit(1.0))), 3)
+    totals = texts.select("site", "page").distinct().join(copies, "page", "left").groupBy("site").agg(weight.alias("total"))
+    filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    lines = texts.select("site", "page", F.array_distinct(F.transform(filled, _line_key)).alias("lines"))
     counts = (
-        lines.select("site", "page", _line_key(F.col("line")).alias("line"))
+        lines.groupBy("page").agg(F.first("site").alias("site"), F.first("lines").alias("lines"))
+        .join(copies, "page", "left")
+        .select("site", "weight", F.explode("lines").alias("line"))
         .groupBy("site", "line")
-        .agg(F.count_distinct("page").alias("pages"))
+        .agg(weight.alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
     return (
