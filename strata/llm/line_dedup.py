@@ -20,7 +20,7 @@ from strata.llm.near_duplicates import shingle_sets
 from strata.session import cut_lineage, read_table
 
 MAX_RATIO = 0.5
-MIN_PAGES = 20
+MIN_PAGES = 3
 #: Smallest shingle hashes that stand for a page, and the part of them that near copies share.
 SKETCH_HASHES = 24
 COPY_SHARE = 2 / 3
