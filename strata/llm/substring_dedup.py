@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.words import ASCII_SPACE, blocks, mix, windows, words_of
+from strata.llm.words import ASCII_SPACE, blocks, repeated, windows, words_of
 from strata.session import read_table
 
 WINDOW_WORDS = 35
@@ -50,7 +50,7 @@ def _smallest_ahead(values: np.ndarray, reach: int) -> np.ndarray:
 def _shard_suffixes(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     """Text, word position, group and hash of every suffix, and what the shard knows.
 
-    ``repeated`` marks suffixes found again in the shard, ``first`` the first
+    ``again`` marks suffixes found again in the shard, ``first`` the first
     one of each kind.
     """
     words = words_of(texts, ASCII_SPACE)
@@ -65,11 +65,11 @@ def _shard_suffixes(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     group = _smallest_ahead(grams, size - width + 1)[at]
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
-    repeated, first = np.zeros(len(at), bool), np.ones(len(at), bool)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    again, first = np.zeros(len(at), bool), np.ones(len(at), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
     first[order[1:][same]] = False
     row = words.rows()[at]
-    return row, at - words.first[row], group, hashes, repeated, first
+    return row, at - words.first[row], group, hashes, again, first
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -83,14 +83,13 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
 def _send(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Runs of suffixes for their groups, and spans the shard has settled itself.
 
-    The marks of a run are 32-bit suffix hashes; a settled span has the null
+    The marks of a run are its whole suffix hashes; a settled span has the null
     prefix and its number of suffixes as a mark.
     """
     for batch in batches:
         for at, texts in blocks(batch.column(1), SHARD_BYTES):
-            row, place, group, hashes, repeated, first = _shard_suffixes(texts, size)
-            marks = (hashes >> np.uint64(32)).astype("<u4")
-            for chosen, prefix in ((repeated, None), (first, group)):
+            row, place, group, hashes, again, first = _shard_suffixes(texts, size)
+            for chosen, prefix in ((again, None), (first, group)):
                 own = np.flatnonzero(chosen)
                 if not len(own):
                     continue
@@ -98,10 +97,10 @@ def _send(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                 edges = _runs(*keys)
                 begin, many = own[edges[:-1]], np.diff(edges)
                 if prefix is None:
-                    data, ends = many.astype("<u4").tobytes(), np.arange(len(many) + 1) * 4
+                    data, ends = many.astype("<u8").tobytes(), np.arange(len(many) + 1) * 8
                     groups = pa.nulls(len(many), pa.int64())
                 else:
-                    data, ends = marks[own].tobytes(), edges * 4
+                    data, ends = hashes[own].astype("<u8").tobytes(), edges * 8
                     groups = pa.array(prefix[begin].view(np.int64))
                 blob = pa.Array.from_buffers(
                     pa.binary(), len(many), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(data)]
@@ -124,18 +123,15 @@ def _meet(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         lot = lot.combine_chunks()
         blobs = lot["marks"].chunk(0)
         ends = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset : blobs.offset + len(blobs) + 1]
-        marks = np.frombuffer(blobs.buffers()[2], "<u4")[ends[0] // 4 : ends[-1] // 4]
+        marks = np.frombuffer(blobs.buffers()[2], "<u8")[ends[0] // 8 : ends[-1] // 8]
         known = lot["prefix"].is_null().to_numpy()
-        many = np.diff(ends) // 4
+        many = np.diff(ends) // 8
         start = lot["start"].to_numpy()
         row = np.repeat(np.arange(len(many)), many)
         place = np.arange(len(marks)) - np.repeat(np.cumsum(many) - many, many) + start[row]
-        key = mix(lot["prefix"].fill_null(0).to_numpy().view(np.uint64))[row] ^ mix(marks.astype(np.uint64))
-        key[known[row]] = np.arange(known[row].sum())
-        order = np.argsort(key)
-        same = (key[order][1:] == key[order][:-1]) & ~known[row[order[1:]]] & ~known[row[order[:-1]]]
+        unsettled = np.flatnonzero(~known[row])
         twice = np.zeros(len(marks), bool)
-        twice[order[1:][same]] = twice[order[:-1][same]] = True
+        twice[unsettled] = repeated(marks[unsettled])
         own = np.flatnonzero(twice)
         edges = _runs(row[own], place[own] - np.arange(len(own))) if len(own) else np.zeros(1, np.int64)
         rows = np.concatenate([row[own[edges[:-1]]], np.flatnonzero(known)])
@@ -149,7 +145,7 @@ def _meet(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 
     for batch in batches:
         held.append(batch)
-        if sum(b.column(4).nbytes for b in held) > 4 * GROUP_SUFFIXES:
+        if sum(b.column(4).nbytes for b in held) > 8 * GROUP_SUFFIXES:
             lot = pa.Table.from_batches(held)
             prefix = lot["prefix"].fill_null(0).to_numpy()
             cut = int(np.flatnonzero(prefix != prefix[-1])[-1]) + 1 if (prefix != prefix[-1]).any() else 0
