@@ -9,6 +9,10 @@ group, suffixes that agree down to the full depth are repeats.
 A task first compares the suffixes of its own shard and sends each distinct
 one once. A passage that a third of all documents share thus reaches its group
 once per shard, not once per document.
+
+A sequence that very many different suffixes hold would make one huge group.
+Such groups are counted first and split further by the suffix hash, so equal
+suffixes still meet.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.words import ASCII_SPACE, blocks, repeated, windows, words_of
+from strata.llm.words import ASCII_SPACE, blocks, mix, repeated, windows, words_of
 from strata.session import read_table
 
 WINDOW_WORDS = 35
@@ -30,6 +34,8 @@ PREFIX_WORDS = 8
 SHARD_BYTES = 8 << 20
 #: Suffixes of one partition that are held at once, whole groups only.
 GROUP_SUFFIXES = 2_000_000
+#: Suffixes from which a group is split.
+SPLIT_SUFFIXES = 500_000
 
 _SENT = pa.schema([
     ("prefix", pa.int64()), ("id", pa.string()), ("version", pa.int64()), ("start", pa.int64()), ("marks", pa.binary()),
@@ -80,7 +86,41 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(change) + 1, [len(keys[0])]])
 
 
-def _send(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _large_groups(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Groups with more than ``SPLIT_SUFFIXES`` suffixes, ascending, and their numbers of parts.
+
+    Counts of up to ``size`` in a shard, about one run, are left out: they are
+    nearly all groups, and add at most ``size`` suffixes per shard.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in blocks(batch.column(1), SHARD_BYTES):
+                _, _, group, _, _, first = _shard_suffixes(texts, size)
+                found, many = np.unique(group[first], return_counts=True)
+                often = many > size
+                yield pa.record_batch([pa.array(found[often].view(np.int64)), pa.array(many[often])], ["prefix", "many"])
+
+    counts = rows.mapInArrow(count, "prefix bigint, many bigint").groupBy("prefix").agg(F.sum("many").alias("many"))
+    large = counts.where(F.col("many") > SPLIT_SUFFIXES).collect()
+    groups = np.array([r.prefix for r in large], np.int64).view(np.uint64)
+    parts = np.array([-(-r.many // SPLIT_SUFFIXES) for r in large], np.uint64)
+    order = np.argsort(groups)
+    return groups[order], parts[order]
+
+
+def _split(group: np.ndarray, hashes: np.ndarray, large: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """``group`` with every large group dealt into its parts by suffix hash."""
+    groups, parts = large
+    if not len(groups):
+        return group
+    at = np.minimum(np.searchsorted(groups, group), len(groups) - 1)
+    return np.where(groups[at] == group, mix(group + hashes % parts[at]), group)
+
+
+def _send(
+    batches: Iterator[pa.RecordBatch], size: int, large: tuple[np.ndarray, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     """Runs of suffixes for their groups, and spans the shard has settled itself.
 
     The marks of a run are its whole suffix hashes; a settled span has the null
@@ -89,6 +129,7 @@ def _send(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
     for batch in batches:
         for at, texts in blocks(batch.column(1), SHARD_BYTES):
             row, place, group, hashes, again, first = _shard_suffixes(texts, size)
+            group = _split(group, hashes, large)
             for chosen, prefix in ((again, None), (first, group)):
                 own = np.flatnonzero(chosen)
                 if not len(own):
@@ -164,13 +205,15 @@ def repeated_passages(
     Columns: ``id`` (``key`` as text), ``version`` (a hash of the text) and
     ``spans``, a list of word ranges [``start``, ``stop``). "Elsewhere" may be
     another place of the same document. Documents without a repeat have no row.
+    The texts are read once at the call, to find the groups that need a split.
     """
     rows = documents.select(
         F.coalesce(documents[key].cast("string"), F.lit("")).alias("id"), documents[text].alias("text"),
         F.xxhash64(documents[text]).alias("version"),
-    ).select("id", "text", "version")
-    sent = rows.where(F.col("text").isNotNull()).mapInArrow(
-        lambda batches: _send(batches, size), "prefix bigint, id string, version bigint, start bigint, marks binary"
+    ).select("id", "text", "version").where(F.col("text").isNotNull())
+    large = _large_groups(rows, size)
+    sent = rows.mapInArrow(
+        lambda batches: _send(batches, size, large), "prefix bigint, id string, version bigint, start bigint, marks binary"
     )
     spread = F.coalesce("prefix", F.xxhash64("id", "start"))
     met = sent.repartition(spread).sortWithinPartitions("prefix").mapInArrow(
