@@ -45,7 +45,7 @@ IDENTIFIERS = (
     "http https www com org net index main test utils service manager handler controller request response "
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 )
-#: Characters before a candidate in which a sensitive word must stand.
+#: Characters on either side of a candidate in which a sensitive word or another secret must stand.
 CONTEXT_CHARS = 60
 #: Characters on each side that prime the compressor.
 SURROUNDING_CHARS = 2000
@@ -83,9 +83,15 @@ def novelty(candidate: str, surrounding: str) -> float:
     """Compressed bytes that ``candidate`` adds to what is known, per character.
 
     The compressor starts with the identifier dictionary and the surrounding
-    text, and the cost of an empty message is taken off.
+    text, and the cost of an empty message is taken off. A string without
+    digits is measured as the end of that text instead: its letters then cost
+    what they cost in prose, so a rare long word is not taken for random.
     """
     known = (IDENTIFIERS + " " + surrounding).encode("utf-8", "surrogatepass")
+    if not re.search("[0-9]", candidate):
+        compressor = zstandard.ZstdCompressor(level=19, write_content_size=False)
+        cost = len(compressor.compress(known + b" " + candidate.encode())) - len(compressor.compress(known + b" "))
+        return cost / max(len(candidate), 1)
     primed = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False, write_dict_id=False)
     cost = len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
@@ -95,25 +101,35 @@ def novelty(candidate: str, surrounding: str) -> float:
 def novel_secrets(text: str, known: list[Span]) -> list[Span]:
     """Random-looking strings in a sensitive context that no known span overlaps.
 
-    A candidate has 12 or more characters and mixes digits with letters. Each
-    is judged once, however many sensitive words stand before it.
+    A candidate has 12 or more characters, letters among them. The context
+    reaches to both sides of a sensitive word and on from each secret in it, so
+    all lines of a long key are found. Each candidate is judged once.
     """
-    found, done = [], 0
     if not _sensitive(text):
-        return found
-    for word in _CONTEXT.finditer(text):
-        for m in _CANDIDATE.finditer(text, max(word.end(), done), word.end() + CONTEXT_CHARS):
-            start, end = m.start(), _CANDIDATE.match(text, m.start()).end()
-            done = end
-            value = text[start:end]
-            if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
-                continue
-            if any(s < end and start < e for _, s, e in known):
-                continue
-            around = text[max(0, start - SURROUNDING_CHARS) : start] + text[end : end + SURROUNDING_CHARS]
-            if novelty(value, around) >= MIN_NOVELTY:
-                found.append(("novel", start, end))
-    return found
+        return []
+    words = [m.span() for m in _CONTEXT.finditer(text)]
+    gaps = zip([0, *(end for _, end in words)], [*(start for start, _ in words), len(text)], strict=True)
+    strings = [m.span() for gap in gaps for m in _CANDIDATE.finditer(text, *gap)]
+    judged: dict[tuple[int, int], str] = dict.fromkeys(words, "word")
+
+    def judge(start: int, end: int) -> str:
+        value = text[start:end]
+        if any(s < end and start < e for _, s, e in known):
+            return "known"
+        if not re.search("[A-Za-z]", value):
+            return ""
+        around = text[max(0, start - SURROUNDING_CHARS) : start] + text[end : end + SURROUNDING_CHARS]
+        return "novel" if novelty(value, around) >= MIN_NOVELTY else ""
+
+    for forward in (True, False):
+        last = None
+        for span in sorted(words + strings, reverse=not forward):
+            near = last is not None and (span[0] - last[1] if forward else last[0] - span[1]) < CONTEXT_CHARS
+            if near and span not in judged:
+                judged[span] = judge(*span)
+            if judged.get(span):
+                last = span
+    return [("novel", *span) for span, kind in sorted(judged.items()) if kind == "novel"]
 
 
 def scan_text(text: str | None) -> list[Span]:
