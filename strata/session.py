@@ -24,18 +24,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     the session.  When it is unset, a local-mode session gets a folder of its
     own; on a cluster the caller must configure it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root and spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not root and sc.master.startswith("local"):
         # A single-machine session may keep its checkpoints in a folder of its own.
-        root = tempfile.mkdtemp(prefix="strata-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="strata-checkpoints-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
