@@ -21,7 +21,7 @@ from strata.session import read_table
 
 PHRASE_WORDS = 10
 #: Bytes of text that one index covers.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Characters of benchmark text searched in one pass; more text takes more passes.
 PASS_CHARS = 16_000_000
 

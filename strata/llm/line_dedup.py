@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.near_duplicates import shingle_sets
+from strata.llm.words import slices
 from strata.session import cut_lineage, read_table
 
 MAX_RATIO = 0.5
@@ -39,7 +40,7 @@ def _copy_weights(texts: DataFrame) -> DataFrame:
     """
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [s[:SKETCH_HASHES].view(np.int64) for s in shingle_sets(batch.column(2))]
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["page", "place", "sketch"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.signature_tree import SignatureTree
-from strata.llm.words import ASCII_SPACE, blocks, mix, sequence_hash, windows, words_of
+from strata.llm.words import ASCII_SPACE, blocks, mix, sequence_hash, slices, windows, words_of
 from strata.session import cut_lineage, read_table
 
 SHINGLE_WORDS = 5
@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = shingle_sets(batch.column(1), size)
         content = [int(mix(np.add.reduce(mix(s), keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets]
         yield pa.record_batch(
@@ -103,11 +103,9 @@ def _links(documents: DataFrame, text: str, families: DataFrame, size: int, perc
     """Exact links inside the families, as edges between contents."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                tokens = pa.array([s.tobytes() for s in shingle_sets(part.column(2), size)], pa.binary())
-                yield pa.record_batch([part.column(0), part.column(1), tokens], ["family", "content", "tokens"])
+        for part in slices(batches):
+            tokens = pa.array([s.tobytes() for s in shingle_sets(part.column(2), size)], pa.binary())
+            yield pa.record_batch([part.column(0), part.column(1), tokens], ["family", "content", "tokens"])
 
     same = documents["key"].eqNullSafe(families["row"]["key"]) & (documents["version"] == families["row"]["version"])
     members = documents.join(families, same).select("component", "content", text)

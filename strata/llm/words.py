@@ -121,6 +121,13 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.
         at = end
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows`` rows, so that what is made of a slice stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def words_of(texts: pa.Array, separators: bytes = ASCII_SPACE, fold_case: bool = False) -> Words:
     """Cut texts into runs of bytes outside ``separators`` and hash each run.
 
