@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,9 @@ from strata.session import cut_lineage, read_table
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
-#: Distinct words whose ids a task keeps at hand.
-CACHED_WORDS = 500_000
+#: Memory for words whose ids a task keeps at hand, and about what an entry takes besides its letters.
+CACHE_BYTES = 96 << 20
+ENTRY_BYTES = 200
 
 
 # --------------------------------------------------------------------------- tokens
@@ -37,6 +38,15 @@ CACHED_WORDS = 500_000
 #: White space beside a space, or a space at either end: tokens may reach across it.
 _JOINED = re.compile(r" (?:(?=\s|\Z)|(?<=\s ))")
 _BREAK = "\n"
+#: Latin letters, perhaps with one mark after them: such a word is one unit of the tokenizer, the mark another.
+_SIMPLE = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([,.]?)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How a byte-level vocabulary writes bytes: printable ones as themselves, the others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
 class WordCache(dict):
@@ -51,7 +61,10 @@ class WordCache(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.model._resize_cache(0)  # words come here once; looking for them again takes longer than encoding them
+        self.marks = dict(zip(["", ",", "."], [b"", *self._encode([",", "."])], strict=True))
+        self.room = CACHE_BYTES
         self.passing: dict[str, bytes] = {}  # words of the texts at hand that found no room
         (self.line_break,) = self.tokenizer.encode(_BREAK, add_special_tokens=False).ids
 
@@ -63,9 +76,20 @@ class WordCache(dict):
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of single words, many at a time with line breaks between them."""
-        plain = [w for w in words if len(w.split()) == 1]
-        found = {}
+        """Ids of single words: simple ones straight from the model, others many at a time with line breaks between."""
+        found, plain = {}, []
+        for word in words:
+            simple = _SIMPLE.fullmatch(word)
+            if simple:
+                letters, mark = simple.groups()
+                known = self.get(letters) or found.get(letters)
+                if not known:
+                    unit = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
+                    ids = [token.id for token in self.model.tokenize(self.letters[0x20] + unit)]
+                    known = struct.pack(f"<{len(ids)}I", *ids)
+                found[word] = known + self.marks[mark]
+            elif len(word.split()) == 1:
+                plain.append(word)
         for at in range(0, len(plain), 200):
             some = plain[at : at + 200]
             line = self.tokenizer.encode_batch_fast([_BREAK.join(" " + w for w in some)], add_special_tokens=False)
@@ -82,8 +106,10 @@ class WordCache(dict):
         parts = [None if text[:1] == " " or _JOINED.search(text) else text.split(" ") for text in texts]
         words = set().union(*(own[1:] for own in parts if own))
         new = self._encode_words([w for w in words if w not in self])
-        room = max(0, CACHED_WORDS - len(self))
-        self.update(islice(new.items(), room))
+        size = len(new) * ENTRY_BYTES + sum(map(len, new)) + sum(map(len, new.values()))
+        if size <= self.room:
+            self.update(new)
+            self.room -= size
         self.passing = new
         heads = iter(self._encode([own[0] if own else text for own, text in zip(parts, texts, strict=True)]))
         return [next(heads) + b"".join(map(self.__getitem__, own[1:] if own else ())) for own in parts]
