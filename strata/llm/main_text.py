@@ -28,6 +28,8 @@ MIN_IMPORTANCE = 0.3
 CONTENT_SHARE = 0.9
 #: Fewer pages than this show no pattern.
 MIN_PAGES = 3
+#: Up to so many cut nodes (24 bytes each) are sent to every task; beyond that, pages are joined with them by site.
+BROADCAST_NODES = 1_000_000
 
 TEXT, LAYOUT, PAGE = 0, 1, 2
 
@@ -100,7 +102,10 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     without main text has an empty text. Repeated rows count once when a site is
     learned and each have their row. A page whose URL names no host is judged alone.
     """
-    cut = unimportant_nodes(pages, url, html).groupBy("site").agg(F.collect_list(F.struct("node", "text")).alias("cut"))
+    nodes = cut_lineage(unimportant_nodes(pages, url, html))
+    cut = nodes.groupBy("site").agg(F.collect_list(F.struct("node", "text")).alias("cut"))
+    if nodes.count() <= BROADCAST_NODES:
+        cut = F.broadcast(cut)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
