@@ -11,6 +11,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.matches import best_matches
 from strata.session import checkpoint_root
 
 DEFAULT_RANK = 10
@@ -55,20 +56,14 @@ def prediction_errors(predictions: DataFrame, train: DataFrame) -> DataFrame:
 
 def recommend_movies(model: ALSModel, n: int = 10) -> DataFrame:
     """Top ``n`` movies for every user: ``user_id, rank, movie_id, score``."""
-    recs = model.recommendForAllUsers(n)
-    return recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.movie_id").alias("movie_id"), F.col("r.rating").alias("score"),
-    )
+    found = best_matches(model.userFactors, model.itemFactors, n)
+    return found.select(F.col("id").cast("int").alias("user_id"), "rank", F.col("match").cast("int").alias("movie_id"), "score")
 
 
 def recommend_users(model: ALSModel, n: int = 10) -> DataFrame:
     """Top ``n`` users for every movie: ``movie_id, rank, user_id, score``."""
-    recs = model.recommendForAllItems(n)
-    return recs.select("movie_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        "movie_id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.user_id").alias("user_id"), F.col("r.rating").alias("score"),
-    )
+    found = best_matches(model.itemFactors, model.userFactors, n)
+    return found.select(F.col("id").cast("int").alias("movie_id"), "rank", F.col("match").cast("int").alias("user_id"), "score")
 
 
 def factor_tables(model: ALSModel) -> DataFrame:
