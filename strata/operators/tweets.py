@@ -107,12 +107,12 @@ def encode_tweet_messages(archive: DataFrame, seed: int = DEFAULT_RETWEET_SEED)
     return fields.withColumn("value", payload)
 
 
-def as_topic_records(messages: DataFrame, topic: str, partitions: int) -> DataFrame:
+def as_topic_records(messages: DataFrame, topic: str, partitions: int, batch: int = 0) -> DataFrame:
     """Messages laid out as message-topic records.
 
     Rows are spread over ``partitions`` by a hash of the payload's id, and
-    each topic partition numbers its records from 0 by position, as a broker
-    assigns offsets.  Columns: ``key, value, topic, partition, offset,
+    each topic partition numbers its records by position, as a broker assigns
+    offsets.  Later batches of messages have higher numbers.  Columns: ``key, value, topic, partition, offset,
     timestamp, timestampType``.
     """
     spread = messages.repartition(partitions, F.col("id"))
@@ -122,7 +122,7 @@ def as_topic_records(messages: DataFrame, topic: str, partitions: int) -> DataFr
         F.encode(F.col("value"), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        (F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + (batch << 33)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

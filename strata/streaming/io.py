@@ -14,6 +14,7 @@ exactly-once results in the sink.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ STREAM = "stream"
 _QUERY_ID = "sql.streaming.queryId"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as it knows it."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
@@ -44,12 +45,17 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    fs, path = _hadoop_path(spark, table)
+    fs, path = hadoop_path(spark, table)
     if fs.getFileStatus(path).isDirectory():
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
+def write_feed(rows: DataFrame, folder: str, order: str, files: int) -> None:
+    """Lay rows out as ``files`` files, by rising ``order``, to be replayed as so many arrivals."""
+    rows.repartitionByRange(files, order).write.parquet(folder)
+
+
 def folder_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
                   max_files: int | None = None) -> DataFrame:
     """Files arriving in ``folder``, oldest first, as a stream."""
@@ -107,12 +113,27 @@ def batch_writer(
         if snapshots and target not in written:
             written.append(target)
             while len(written) > 2:
-                fs, path = _hadoop_path(spark, written.pop(0))
+                fs, path = hadoop_path(spark, written.pop(0))
                 fs.delete(path, True)
 
     return write
 
 
+def write_once(rows: DataFrame, folder: str, name: str) -> None:
+    """Write ``rows`` as ``<folder>/<name>`` in one step, unless it is there already.
+
+    For folders that another stream reads: it sees a replayed batch once.
+    """
+    spark = rows.sparkSession
+    fs, target = hadoop_path(spark, f"{folder}/{name}")
+    if fs.exists(target):
+        return
+    draft = f"{folder}/_drafts/{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    if not fs.rename(hadoop_path(spark, draft)[1], target):
+        raise RuntimeError(f"{target} could not be written")
+
+
 def fan_out(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """One ``foreachBatch`` feeding several sinks from a single read of the source."""
 
@@ -139,7 +160,7 @@ def console(rows: int = 20) -> Callable[[DataFrame, int], None]:
 
 def _batches(spark: SparkSession, out_dir: str) -> list[str]:
     """Folders of all complete micro-batches, in the order they were written."""
-    fs, path = _hadoop_path(spark, out_dir)
+    fs, path = hadoop_path(spark, out_dir)
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"{STREAM}=*/{BATCH}=*/_SUCCESS")
     found = []
     for status in fs.globStatus(pattern) or []:

@@ -1,6 +1,7 @@
 """The tweet feed: archive to message topic to stream store to activity views.
 
-* ``publish`` turns archive rows into keyless JSON messages on a topic.
+* ``start_publishing`` turns archive rows into keyless JSON messages on a
+  topic, each row once however often it is started.
 * ``start_ingest`` subscribes to the topic once, decodes each message and
   feeds both the console and the tweet store from that single read.  The
   store is appended per micro-batch, partitioned by UTC day, with each batch
@@ -24,11 +25,14 @@ from strata.functions.dates import utc_day
 from strata.operators import tweets as tw
 from strata.plans.tweets import DASHBOARD_USER, DECODE_TWEET_MESSAGES_SQL, DECODED_SQL, TWEETS_PER_DAY_SQL
 from strata.session import read_table, work_path
-from strata.sources import formats, records
-from strata.streaming import io
+from strata.sources import records
+from strata.streaming import io, merged
 
 TOPIC = "tweets"
 
+TOPIC_SCHEMA = (
+    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+)
 STORED_TWEET_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -63,9 +67,34 @@ def publish(messages: DataFrame, servers: str, topic: str = TOPIC) -> None:
     )
 
 
-def publish_to_folder(messages: DataFrame, folder: str, topic: str = TOPIC, partitions: int = 8) -> None:
-    """Lay messages out as topic records in a Parquet folder (a broker stand-in)."""
-    tw.as_topic_records(messages, topic, partitions).write.mode("append").parquet(folder)
+def start_publishing(
+    archive: DataFrame, checkpoint: str, folder: str | None = None, servers: str | None = None,
+    topic: str = TOPIC, partitions: int = 8, trigger: dict | None = None,
+):
+    """Publish a stream of archive rows, each once over all starts with this ``checkpoint``.
+
+    The messages go to the topic of ``servers``, or to ``folder`` as topic
+    records in Parquet. A broker may get the last batch twice after a failure;
+    the folder does not.
+    """
+
+    def send(batch: DataFrame, number: int) -> None:
+        if servers:
+            publish(batch, servers, topic)
+        else:
+            io.write_once(tw.as_topic_records(batch, topic, partitions, number), folder, f"batch-{number}")
+
+    return (
+        tw.encode_tweet_messages(archive).writeStream.foreachBatch(send)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def topic_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that :func:`start_publishing` lays out in ``folder``, as a stream."""
+    return io.folder_stream(spark, f"{folder}/*", TOPIC_SCHEMA)
 
 
 # --------------------------------------------------------------------------- ingest
@@ -94,8 +123,8 @@ def start_ingest(
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """All tweets in the store, without the batch bookkeeping column."""
-    return io.all_batches(spark, store, STORED_TWEET_SCHEMA).drop(io.BATCH)
+    """All tweets in the store, each once, also while small files are merged."""
+    return merged.read_merged(spark, store, STORED_TWEET_SCHEMA)
 
 
 # --------------------------------------------------------------------------- live views
@@ -162,6 +191,24 @@ def tweet_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_store(spark, f"{base}/store").drop("day")
 
 
+def tweet_store_compaction(spark: SparkSession, tables_dir: str, arrivals: int = 12) -> DataFrame:
+    """Store ``tweet_messages`` in many small batches while their files are merged.
+
+    Returns the stored tweets of each day and the files that hold them: ``day,
+    tweets, files``.
+    """
+    base = work_path(spark, "tweet_store_compaction")
+    messages = read_table(spark, tables_dir, "tweet_messages")
+    io.write_feed(messages, f"{base}/feed", "offset", arrivals)
+    query = start_ingest(
+        io.folder_stream(spark, f"{base}/feed", messages.schema, max_files=1), f"{base}/store", f"{base}/checkpoint",
+        {"availableNow": True},
+    )
+    merged.merge_while_running(query, spark, f"{base}/store", STORED_TWEET_SCHEMA, seconds=1)
+    io.run_until_caught_up(query)
+    return merged.files_per_day(read_store(spark, f"{base}/store")).withColumnRenamed("rows", "tweets")
+
+
 def live_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay ``tweet_messages`` through the per-user view; the final counts and ranks."""
     base = work_path(spark, "live_user_activity")
@@ -187,13 +234,10 @@ def live_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _replayed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store after ``tweet_archive`` went to the topic and through the ingest."""
     base = work_path(spark, "tweet_feed")
-    archive = read_table(spark, tables_dir, "tweet_archive")
-    topic = f"{base}/topic"
-    publish_to_folder(tw.encode_tweet_messages(archive), topic)
-    records_schema = spark.read.parquet(topic).schema
+    archive = io.table_stream(spark, tables_dir, "tweet_archive")
+    io.run_until_caught_up(start_publishing(archive, f"{base}/published", f"{base}/topic"))
     query = start_ingest(
-        io.folder_stream(spark, topic, records_schema), f"{base}/store", f"{base}/checkpoint",
-        {"availableNow": True},
+        topic_folder(spark, f"{base}/topic"), f"{base}/store", f"{base}/checkpoint", {"availableNow": True}
     )
     io.run_until_caught_up(query)
     return read_store(spark, f"{base}/store")
@@ -209,6 +253,10 @@ def tweet_dashboard_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tw.activity_views(_replayed_archive(spark, tables_dir), DASHBOARD_USER)
 
 
+TWEET_STORE_COMPACTION_SQL = f"""
+SELECT day, tweets, CAST(ceil(tweets / {merged.FILE_ROWS}) AS INTEGER) AS files FROM ({TWEETS_PER_DAY_SQL})
+"""
+
 TWEET_STREAM_INGEST_SQL = DECODE_TWEET_MESSAGES_SQL
 
 LIVE_DAILY_ACTIVITY_SQL = TWEETS_PER_DAY_SQL
@@ -252,7 +300,7 @@ WHERE "user" = '{DASHBOARD_USER}' GROUP BY "user", day
 def main(argv: list[str] | None = None) -> None:
     """Ingest the tweet topic into the store until stopped.
 
-    With ``--archive``, the archive's rows are published to the topic first.
+    With ``--archive``, archive rows that no earlier start published go to the topic first.
     With ``--dashboard``, the views are printed every 10 seconds meanwhile.
     """
     import argparse
@@ -270,16 +318,15 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tweet-ingest").getOrCreate()
     if args.archive:
-        messages = tw.encode_tweet_messages(records.parse_tweet_archive(formats.read_lines(spark, args.archive)))
-        if args.servers:
-            publish(messages, args.servers, args.topic)
-        else:
-            publish_to_folder(messages, args.folder, args.topic)
+        lines = spark.readStream.text(args.archive)
+        io.run_until_caught_up(start_publishing(
+            records.parse_tweet_archive(lines), f"{args.checkpoint}-archive", args.folder, args.servers, args.topic
+        ))
+        source = None if args.servers else topic_folder(spark, args.folder)
+    elif not args.servers:
+        source = io.folder_stream(spark, args.folder, spark.read.parquet(args.folder).schema)
     if args.servers:
         source = io.topic_stream(spark, args.servers, args.topic)
-    else:
-        schema = spark.read.parquet(args.folder).schema
-        source = io.folder_stream(spark, args.folder, schema)
     trigger = {"availableNow": True} if args.once else None
     query = start_ingest(source, args.store, args.checkpoint, trigger, show_rows=args.show)
     if args.dashboard is not None:

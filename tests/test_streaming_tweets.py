@@ -93,8 +93,9 @@ def test_archive_to_dashboard_from_the_command(spark, capsys):
     day = "Tue May 05 08:00:00 PDT 2009"
     lines = [f'"0","{i}","{day}","NO_QUERY","{user}","hello, ""{i}"""' for i, user in enumerate(["ada", "ada", "bo"])]
     spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{base}/archive")
-    st.main([f"{base}/store", f"{base}/ckpt", "--folder", f"{base}/topic", "--archive", f"{base}/archive",
-             "--dashboard", "ada", "--once"])
+    for _ in range(2):  # a second start adds nothing
+        st.main([f"{base}/store", f"{base}/ckpt", "--folder", f"{base}/topic", "--archive", f"{base}/archive",
+                 "--dashboard", "ada", "--once"])
     views = [v.collect() for v in st.dashboard_views(spark, f"{base}/store", "ada").values()]
     assert [(r["rank"], r["user"], r["tweets"]) for r in views[0]] == [(1, "ada", 2), (2, "bo", 1)]
     assert [[(str(r["day"]), r["tweets"]) for r in v] for v in views[1:]] == [[("2009-05-05", 3)], [("2009-05-05", 2)]]
