@@ -32,6 +32,15 @@ def _guard(valid: Column, value: Column, what: str, on_error: str) -> Column:
     return F.when(valid, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
 
 
+#: Digits with an optional sign, point and exponent; casts alone would also take '4f' and 'NaN'.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def number(text: Column, kind: str) -> Column:
+    """A text as a number of the given type, null unless it is written as one."""
+    return F.when(text.rlike(NUMBER), text.try_cast(kind))
+
+
 # --------------------------------------------------------------------------- ratings
 
 RATING_SEPARATOR = "::"
@@ -47,12 +56,11 @@ def parse_ratings(lines: DataFrame, value: str = "value", on_error: str = FAIL)
     fields = F.split(F.col(value), RATING_SEPARATOR, -1)
     user = F.get(fields, 0).try_cast("int")
     movie = F.get(fields, 1).try_cast("int")
-    rating = F.get(fields, 2).try_cast("float")
+    rating = number(F.get(fields, 2), "float")
     ts = F.get(fields, 3).try_cast("long")
     valid = (
         (F.size(fields) == 4)
         & user.isNotNull() & movie.isNotNull() & rating.isNotNull() & ts.isNotNull()
-        & ~F.isnan(rating)
     )
     valid = F.coalesce(valid, F.lit(False))
     guarded = _guard(valid, F.col(value), "rating line", on_error)
@@ -158,7 +166,7 @@ def parse_students(rows: DataFrame) -> DataFrame:
         F.col("LastName").alias("last_name"),
         F.try_to_date(F.trim(F.col("DateOfBirth")), "d/M/yyyy").alias("birth_date"),
         courses.alias("course_ids"),
-        F.trim(F.col("GPA")).try_cast("double").alias("gpa"),
+        number(F.col("GPA"), "double").alias("gpa"),
     )
 
 
@@ -213,35 +221,33 @@ def parse_post_lines(lines: DataFrame, value: str = "value", naive: bool = False
     return lines.select(parsed.alias("r")).select("r.*")
 
 
-TWEET_PAYLOAD_SCHEMA = "id string, date string, user string, text string, retweets string"
-
-
 def decode_tweets(messages: DataFrame) -> DataFrame:
     """Tweet messages (``value`` UTF-8 JSON bytes) to typed tweets.
 
     Keeps ``partition`` and ``offset``; ``id`` long, ``user`` and ``text``
     strings, ``retweets`` int, each null when missing or of the wrong form;
     ``date`` a UTC instant (PDT = UTC-7, PST = UTC-8), null when unparseable.
-    A value that is not exactly one JSON object decodes to nulls throughout,
-    and a field that holds an object or array is null.
+    Numbers may come as JSON strings, but a number or truth value is no text.
+    A value that is not exactly one JSON object, or that names a field twice,
+    decodes to nulls throughout.
     """
-    value = F.col("value").cast("string")
     # As the only element of an array, the value must be complete and alone.
-    alone = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")) == 1
-    payload = F.when(alone, F.from_json(value, TWEET_PAYLOAD_SCHEMA))
-    parsed = F.try_parse_json("json")
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")))
+    alone = F.try_variant_get("json", "$[1]", "variant").isNull()
+
+    def field(name: str) -> Column:
+        return F.when(alone, F.try_variant_get("json", f"$[0].{name}", "string"))
 
-    def text(field: str) -> Column:
-        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
-        nested = F.col(f"p.{field}").rlike(r"^[\[{]") & kind.rlike("^(OBJECT|ARRAY)")
-        return F.when(~F.coalesce(nested, F.lit(False)), F.col(f"p.{field}"))
+    def text(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("json", f"$[0].{name}", "variant"))
+        return F.when(kind == "STRING", field(name))
 
-    return messages.select("partition", "offset", value.alias("json"), payload.alias("p")).select(
+    return messages.select("partition", "offset", whole.alias("json")).select(
         "partition",
         "offset",
-        F.col("p.id").try_cast("long").alias("id"),
+        number(field("id"), "long").alias("id"),
         text("user").alias("user"),
         text("text").alias("text"),
-        F.col("p.retweets").try_cast("int").alias("retweets"),
-        parse_tweet_date(F.col("p.date")).alias("date"),
+        number(field("retweets"), "int").alias("retweets"),
+        parse_tweet_date(text("date")).alias("date"),
     )

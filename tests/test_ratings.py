@@ -183,3 +183,11 @@ def test_fold_errors_beat_the_mean_when_enough_pairs(spark):
         pred = recommend.predict(model, folded.filter(F.col("fold") == fold))
         base = pred.agg(F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("rating"), 2)))).first()[0]
         assert row["rmse"] <= base
+
+
+def test_only_written_numbers_are_ratings(spark):
+    good = ["1::2::4::5", "1::2::4.5::5", "1::2::.5::5", "1::2::4e0::5"]
+    bad = ["1::2::4f::5", "1::2::4d::5", "1::2::NaN::5", "1::2::Infinity::5", "1::2::::5"]
+    lines = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    got = {r.value: r.valid for r in records.parse_ratings(lines, on_error="keep").collect()}
+    assert got == {v: v in good for v in good + bad}

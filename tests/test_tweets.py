@@ -47,13 +47,16 @@ def test_decode_malformed(spark):
     values = [b'{"id": "7", "date": "Mon Apr 06 22:19:45 PDT 2009", "user": "kit", '
               b'"text": "hi, there", "retweets": 3}',
               b'{"id": "8", "date": "Mon Apr 06 2',
-              b'{"id": "x9", "user": "kit", "retweets": "many"}']
+              b'{"id": "x9", "user": "kit", "retweets": "many"}',
+              b'{"id": 5, "user": 5, "text": true, "retweets": "4"}', b'{"id": "1"} x', b'{"id": "1"},{"id": "2"}', b'[{"id": "1"}]', None]
     msgs = spark.createDataFrame(
         [(v, 0, i) for i, v in enumerate(values)], "value binary, partition int, offset long"
     )
     rows = records.decode_tweets(msgs).orderBy("offset").collect()
     assert rows[0]["id"] == 7 and rows[0]["text"] == "hi, there" and rows[0]["retweets"] == 3
     assert all(rows[1][c] is None for c in ["id", "user", "text", "retweets", "date"])
+    assert tuple(rows[3])[2:] == (5, None, None, 4, None)
+    assert all(tuple(r)[2:] == (None,) * 5 for r in rows[4:])
     assert rows[2]["id"] is None and rows[2]["user"] == "kit" and rows[2]["retweets"] is None
 
 
