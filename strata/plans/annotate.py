@@ -8,10 +8,14 @@ vectors, tags and chunks all read them.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, fields
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import annotate as an
+from strata.operators.name_tagger import NameTagger, find_names, learn_names
+from strata.operators.ranking import global_row_number
 from strata.session import cut_lineage, read_table, work_path
 
 
@@ -136,20 +140,69 @@ def entity_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def run_annotation(docs: DataFrame, name_list: DataFrame, out_dir: str | None = None) -> dict:
-    """Fit and apply the stages in order over documents ``(path, text)``.
+def find_unlisted_names(spark: SparkSession, tables_dir: str, hidden_step: int = 5) -> DataFrame:
+    """Names in the corpus, found with a list from which every fifth name is missing.
+
+    ``listed`` tells the names on the shortened list from those that were
+    found by their looks. What was learned is saved and loaded again first.
+    """
+    numbered = global_row_number(names(spark, tables_dir), ["phrase"], "place")
+    known = cut_lineage(numbered.where(F.col("place") % hidden_step != 0).select("phrase", "label"))
+    tokens = _tokens(spark, tables_dir)
+    folder = work_path(spark, "name-tagger")
+    learn_names(tokens, known).save(folder)
+    found = find_names(tokens, NameTagger.load(spark, folder))
+    phrases = known.select(F.col("phrase").alias("result"), F.lit(True).alias("listed")).distinct()
+    return found.join(phrases, "result", "left").select(
+        "path", "begin", "end", "label", "result", F.coalesce("listed", F.lit(False)).alias("listed")
+    )
+
+
+@dataclass
+class Learned:
+    """What annotation learns from a corpus: ``word, freq``; ``word, vector``; and the name list."""
+
+    dictionary: DataFrame
+    vectors: DataFrame
+    names: DataFrame
+
+    def save(self, folder: str) -> None:
+        """Write all three tables below a new folder."""
+        for part in fields(self):
+            getattr(self, part.name).write.parquet(f"{folder}/{part.name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Learned:
+        return cls(*(spark.read.parquet(f"{folder}/{part.name}") for part in fields(cls)))
+
+
+def learn_annotation(docs: DataFrame, name_list: DataFrame) -> Learned:
+    """The dictionary and word vectors of the documents ``(path, text)``."""
+    tokens = cut_lineage(an.tokenize(an.by_document(an.clean_documents(docs))))
+    dictionary = cut_lineage(an.spelling_dictionary(tokens))
+    corrected = an.apply_corrections(tokens, an.correct_spelling(tokens, dictionary))
+    return Learned(dictionary, an.fit_word_vectors(corrected), name_list)
+
+
+def run_annotation(
+    docs: DataFrame, name_list: DataFrame | None = None, out_dir: str | None = None, learned: Learned | None = None
+) -> dict:
+    """Apply the stages in order over documents ``(path, text)``.
 
-    Returns every stage output by name. With ``out_dir``, the nested annotations
-    (a row per sentence) are written to ``sentences`` below it and the tokens
-    with their vectors to ``vectors``, as Parquet.
+    The dictionary and word vectors come from the documents themselves, or from
+    ``learned``, which nothing here changes. Returns every stage output by name.
+    With ``out_dir``, the nested annotations (a row per sentence) are written to
+    ``sentences`` below it and the tokens with their vectors to ``vectors``, as
+    Parquet.
     """
     cleaned = an.by_document(an.clean_documents(docs))
     sentences = an.split_sentences(cleaned)
     tokens = cut_lineage(an.tokenize(cleaned))
-    corrections = cut_lineage(an.correct_spelling(tokens, an.spelling_dictionary(tokens)))
+    dictionary = learned.dictionary if learned else an.spelling_dictionary(tokens)
+    corrections = cut_lineage(an.correct_spelling(tokens, dictionary))
     corrected = cut_lineage(an.apply_corrections(tokens, corrections))
-    embedded = an.embed_tokens(corrected, an.fit_word_vectors(corrected))
-    matches = cut_lineage(an.entity_matches(tokens, name_list))
+    embedded = an.embed_tokens(corrected, learned.vectors if learned else an.fit_word_vectors(corrected))
+    matches = cut_lineage(an.entity_matches(tokens, learned.names if learned else name_list))
     tagged = an.tag_tokens(tokens, matches)
     nested = an.nested_sentences(corrected, tagged)
     if out_dir:
