@@ -194,3 +194,22 @@ def cancellation_rate_per_city(
         CITY, "orders", "cancelled",
         F.try_divide(F.col("cancelled").cast("double"), F.col("orders")).alias("rate"),
     )
+
+
+def customer_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many customers order again, by the month of their first order.
+
+    One row per ``cohort`` (first day of that month) and ``months_later`` with at
+    least one order: ``customers`` who ordered then, ``cohort_size`` and their
+    ``share``. Orders of unknown customers are left out. A customer's orders are
+    folded to the set of their months before anything is shuffled.
+    """
+    month = F.trunc(F.to_date("order_date"), "month")
+    active = orders.groupBy(F.col("order_customer_id").alias("customer_id")).agg(F.collect_set(month).alias("months"))
+    known = active.join(customers.select("customer_id"), "customer_id", "left_semi")
+    visits = known.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    counts = visits.groupBy("cohort", later).agg(F.count(F.lit(1)).alias("customers"))
+    # Everyone orders in the first month, so the largest count is the cohort's size.
+    size = F.max("customers").over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("customers") / F.col("cohort_size"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import annotate as an
+from strata.operators import similar_words as sw
 from strata.operators.name_tagger import NameTagger, find_names, learn_names
 from strata.operators.ranking import global_row_number
 from strata.session import cut_lineage, read_table, work_path
@@ -118,6 +119,12 @@ def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def similar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every frequent word, the ten words used most like it."""
+    weights = cut_lineage(sw.neighbour_weights(_tokens(spark, tables_dir)))
+    return sw.similar_words(sw.factorized_vectors(weights))
+
+
 def tag_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IOB entity tag of every token by longest name match."""
     tokens = _tokens(spark, tables_dir)

@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators import recommend, splits
+from strata.operators import recommend, similar_items, splits
 from strata.session import cut_lineage, read_table, work_path
 from strata.sources import formats, records
 
@@ -339,6 +339,30 @@ def recommend_to_newcomer(ratings: DataFrame, own: DataFrame, user: int = NEWCOM
     return scored.join(F.broadcast(ranked), "movie_id", "left").select("movie_id", "own_rating", "score", "rank")
 
 
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every movie, the ten movies most alike by who rated them and how."""
+    return similar_items.similar_items(similar_items.latest_ratings(ratings(spark, tables_dir)))
+
+
+SIMILAR_MOVIES_SQL = """
+WITH typed AS (""" + PARSE_RATING_LINES_SQL + """),
+latest AS (
+  SELECT user_id, movie_id, CAST(arg_max(rating, (ts, rating)) AS DOUBLE) AS rating
+  FROM typed WHERE valid GROUP BY ALL),
+lengths AS (SELECT movie_id, sqrt(sum(rating * rating)) AS length FROM latest GROUP BY 1),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, sum(a.rating * b.rating) AS product, count(*) AS common_users
+  FROM latest a JOIN latest b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+scored AS (
+  SELECT p.movie_id, similar_id, round(product / m.length / s.length, 6) AS similarity, common_users
+  FROM pairs p JOIN lengths m ON p.movie_id = m.movie_id JOIN lengths s ON similar_id = s.movie_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS rank
+  FROM scored WHERE similarity > 0)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_id, similarity, common_users FROM ranked WHERE rank <= 10
+"""
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="ALS movie recommender")
     parser.add_argument("ratings")

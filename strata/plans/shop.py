@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators import order_items, retail
+from strata.operators import export_check, order_items, retail
 from strata.session import cut_lineage, read_table, work_path
 from strata.sources import formats, records
 
@@ -299,6 +299,56 @@ GROUP BY ALL
 """
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether customers come back in the months after their first order."""
+    return retail.customer_retention(_customers(spark, tables_dir), _orders(spark, tables_dir))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH visits AS (
+  SELECT DISTINCT order_customer_id AS customer, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM shop_orders WHERE order_customer_id IN (SELECT customer_id FROM shop_customers)),
+cohorts AS (SELECT customer, min(month) AS cohort FROM visits GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later,
+       count(*) AS customers, any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS share
+FROM visits JOIN cohorts USING (customer) JOIN sizes USING (cohort)
+GROUP BY 1, 2
+"""
+
+
+def shop_export_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many orders and order items break each rule; the sound ones are written for later jobs."""
+    run = export_check.clean_export(
+        spark, _customers(spark, tables_dir), _orders(spark, tables_dir), _items(spark, tables_dir),
+        work_path(spark, "shop_export"),
+    )
+    return spark.read.parquet(f"{run}/report")
+
+
+SHOP_EXPORT_CLEANUP_SQL = """
+WITH orders AS (
+  SELECT order_customer_id IS NULL OR order_customer_id NOT IN (SELECT customer_id FROM shop_customers) AS no_customer,
+         order_status IS NULL OR NOT regexp_full_match(order_status, '[A-Z_]+') AS bad_status
+  FROM shop_orders),
+items AS (
+  SELECT row_number() OVER (PARTITION BY order_item_id) > 1 AS repeated,
+         order_id NOT IN (SELECT order_id FROM shop_orders) AS no_order,
+         quantity IS NULL OR quantity < 1 AS bad_quantity,
+         total_price IS NULL OR coalesce(
+           CAST(total_price AS DECIMAL(18, 2)) <> quantity * CAST(unit_price AS DECIMAL(18, 2)), false) AS bad_total
+  FROM order_lines)
+SELECT 'shop_orders' AS source, 'no_customer' AS rule, count_if(no_customer) AS rows FROM orders
+UNION ALL SELECT 'shop_orders', 'bad_status', count_if(bad_status) FROM orders
+UNION ALL SELECT 'shop_orders', 'clean', count_if(NOT (no_customer OR bad_status)) FROM orders
+UNION ALL SELECT 'order_lines', 'repeated', count_if(repeated) FROM items
+UNION ALL SELECT 'order_lines', 'no_order', count_if(no_order) FROM items
+UNION ALL SELECT 'order_lines', 'bad_quantity', count_if(bad_quantity) FROM items
+UNION ALL SELECT 'order_lines', 'bad_total', count_if(bad_total) FROM items
+UNION ALL SELECT 'order_lines', 'clean', count_if(NOT (repeated OR no_order OR bad_quantity OR bad_total)) FROM items
+"""
+
+
 def run_order_item_report(
     spark: SparkSession, lines_path: str, out_dir: str, on_error: str = records.FAIL
 ) -> DataFrame:

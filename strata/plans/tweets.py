@@ -9,7 +9,10 @@ stored feed; ``strata.streaming.tweets`` keeps the same views current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.functions.dates import parse_tweet_date, utc_day
+from strata.operators import trends
 from strata.operators import tweets as tw
 from strata.session import read_table
 from strata.sources import records
@@ -115,3 +118,28 @@ FROM decoded GROUP BY 1, 2"""
 def tweet_archive_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive rows as JSON tweet messages with a synthetic retweet count."""
     return tw.encode_tweet_messages(read_table(spark, tables_dir, "tweet_archive"))
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each day that tweets used far more than on other days."""
+    archive = read_table(spark, tables_dir, "tweet_archive")
+    return trends.trending_words(archive.select(utc_day(parse_tweet_date(F.col("date"))).alias("day"), "text"))
+
+
+# PDT is seven hours behind UTC, PST eight.
+TRENDING_WORDS_SQL = r"""
+WITH tweets AS (
+  SELECT CAST(try_strptime(regexp_replace(date, '^\w+ | P[DS]T', '', 'g'), '%b %d %H:%M:%S %Y')
+              + to_hours(CASE WHEN date LIKE '% PST %' THEN 8 ELSE 7 END) AS DATE) AS day,
+         list_distinct(list_filter(regexp_split_to_array(lower(text), '\s+'), lambda w: w <> '')) AS words
+  FROM tweet_archive),
+days AS (SELECT day, count(*) AS tweets, sum(count(*)) OVER () AS total FROM tweets WHERE day IS NOT NULL GROUP BY day),
+counts AS (
+  SELECT day, word, count(*) AS n, sum(count(*)) OVER (PARTITION BY word) AS everywhere
+  FROM (SELECT day, unnest(words) AS word FROM tweets WHERE day IS NOT NULL) GROUP BY day, word),
+expected AS (SELECT day, word, n, everywhere * tweets / total AS e FROM counts JOIN days USING (day)),
+scored AS (SELECT day, word, n, round(n * ln(n / e) - n + e, 6) AS score FROM expected WHERE n > e),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS rank FROM scored WHERE score > 0)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, n AS tweets, score FROM ranked WHERE rank <= 10
+"""

@@ -26,6 +26,8 @@ CASES = [
     (shop.revenue_per_customer, shop.REVENUE_PER_CUSTOMER_SQL),
     (shop.revenue_per_product, shop.REVENUE_PER_PRODUCT_SQL),
     (shop.cancellation_rate_per_city, shop.CANCELLATION_RATE_PER_CITY_SQL),
+    (shop.customer_retention, shop.CUSTOMER_RETENTION_SQL),
+    (shop.shop_export_cleanup, shop.SHOP_EXPORT_CLEANUP_SQL),
 ]
 
 
