@@ -155,7 +155,8 @@ def fit_language_model(
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang")).dropna()
     share = rows.groupBy("lang").agg((F.lit(1e6 * sample_per_language) / F.count("*")).alias("share"))
-    chosen = rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
+    # One row per language, so the choice is made where the texts are read.
+    chosen = rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
