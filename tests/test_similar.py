@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from oracle import assert_same, duck
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ def test_similar_movies_match_sql(spark, request, folder):
     assert_same(ratings.similar_movies(spark, tables), duck(tables), ratings.SIMILAR_MOVIES_SQL)
 
 
-def test_similar_items_over_many_blocks(spark, monkeypatch):
+def test_similar_items_against_plain_sums(spark):
     rated = spark.range(4000).selectExpr(
         "CAST(id % 97 AS INT) AS user_id", "CAST(pmod(xxhash64(id), 90) AS INT) AS movie_id", "CAST(1 + id % 5 AS DOUBLE) AS rating"
     ).dropDuplicates(["user_id", "movie_id"]).cache()
@@ -34,6 +36,34 @@ def test_similar_items_over_many_blocks(spark, monkeypatch):
     assert len(whole) == 900
 
 
+def test_common_ratings_do_not_depend_on_blocks_and_pieces(monkeypatch):
+    draw = np.random.default_rng(5)
+    users = [
+        [{"place": int(p), "movie_id": int(p) + 100, "rating": float(draw.integers(0, 6)), "length": float(p + 1)} for p in draw.choice(30, n, False)]
+        for n in draw.integers(1, 12, 40)
+    ]
+    want: dict[tuple, list] = {}
+    for rated in users:
+        own = sorted((r["movie_id"], r["rating"]) for r in rated)
+        for at, (a, x) in enumerate(own):
+            for b, y in own[at + 1 :]:
+                total = want.setdefault((a, b), [0.0, 0])
+                total[0] += x * y
+                total[1] += 1
+    batch = pa.record_batch([pa.array(users)], ["rated"])
+    for items, piece in ((512, 1024), (7, 1024), (7, 3), (4, 1)):
+        monkeypatch.setattr(similar_items, "BLOCK_ITEMS", items)
+        monkeypatch.setattr(similar_items, "PIECE_USERS", piece)
+        got: dict[tuple, list] = {}
+        for part in similar_items._common_ratings(iter([batch.slice(0, 17), batch.slice(17), batch.slice(40)])):
+            for r in part.to_pylist():
+                assert (r["length_a"], r["length_b"]) == (r["a"] - 99, r["b"] - 99)
+                total = got.setdefault((r["a"], r["b"]), [0.0, 0])
+                total[0] += r["product"]
+                total[1] += r["users"]
+        assert got == want
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_trending_words_match_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
